@@ -150,11 +150,12 @@ def chi2_scores(features: DataFrame, labels: DataFrame, index_col: str = "featur
     A feature with zero total scores NULL; ``indices`` lists every feature
     (default: those with a non-zero value).
     """
-    shares = labels.groupBy(label).agg(F.count(F.lit(1)).alias("n_c"))
-    shares = shares.select(label, (F.col("n_c") / F.sum("n_c").over(Window.partitionBy())).alias("share"))
+    sizes = {r[0]: r[1] for r in labels.groupBy(label).count().collect()}
+    total = sum(sizes.values())
+    classes = F.array(*[F.struct(F.lit(k).alias(label), F.lit(v / total).alias("share")) for k, v in sorted(sizes.items())])
     sums = features.join(labels, id_col).groupBy(index_col, label).agg(F.sum("value").alias("observed"))
     idx = indices.select(index_col) if indices is not None else features.select(index_col).distinct()
-    grid = idx.crossJoin(F.broadcast(shares))
+    grid = idx.select(index_col, F.inline(classes))
     cells = grid.join(sums, [index_col, label], "left").fillna({"observed": 0.0})
     totals = F.sum("observed").over(Window.partitionBy(index_col))
     cells = cells.withColumn("expected", totals * F.col("share"))

@@ -24,14 +24,13 @@ def value_distribution(df: DataFrame, col: str, top: int = 5) -> DataFrame:
     ``pct_all`` divides by all rows (NULLs included), ``pct_known`` by non-NULL rows.
     Ties for the top go to the smaller value.
     """
-    totals = df.agg(F.count(F.lit(1)).alias("n_all"), F.count(col).alias("n_known"))
+    n_all, n_known = df.agg(F.count(F.lit(1)), F.count(col)).first()
     counts = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
     leaders = counts.orderBy(F.desc("n"), F.asc(col)).limit(top).select(col, F.lit(True).alias("top"))
-    return (counts.crossJoin(F.broadcast(totals))
-            .join(F.broadcast(leaders), on=col, how="left")
+    return (counts.join(F.broadcast(leaders), on=col, how="left")
             .select(col, "n",
-                    (100.0 * F.col("n") / F.col("n_all")).alias("pct_all"),
-                    (100.0 * F.col("n") / F.col("n_known")).alias("pct_known"),
+                    (100.0 * F.col("n") / F.lit(n_all)).alias("pct_all"),
+                    (100.0 * F.col("n") / F.lit(n_known)).alias("pct_known"),
                     F.coalesce(F.col("top"), F.lit(False)).alias(f"top{top}")))
 
 
@@ -178,12 +177,11 @@ def density_by_class(df: DataFrame, cols, by: str, bins: int = 50) -> DataFrame:
                     (F.col("n") / (F.col("total") * width)).alias("density")))
 
 
-def shared_histogram(df: DataFrame, cols, by: str, bins: int = 20) -> DataFrame:
-    """Counts per column, group and bin over bin edges shared by all groups; empty bins kept."""
+def shared_histogram(df: DataFrame, cols, by: str, groups, bins: int = 20) -> DataFrame:
+    """Counts per column, group (one of ``groups``) and bin over shared bin edges; empty bins kept."""
     long = _long_values(df, cols, by)
     ranges = long.groupBy("column_name").agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
-    groups = long.select("grp").distinct()
-    grid = (ranges.crossJoin(groups)
+    grid = (ranges.select("column_name", "lo", "hi", F.explode(F.array(*[F.lit(g) for g in groups])).alias("grp"))
             .select("column_name", "grp", "lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin")))
     counts = (long.join(F.broadcast(ranges), "column_name")
               .withColumn("bin", _bin_index(F.col("x"), F.col("lo"), F.col("hi"), bins))
@@ -196,13 +194,13 @@ def shared_histogram(df: DataFrame, cols, by: str, bins: int = 20) -> DataFrame:
 
 def rate_by_group(df: DataFrame, group_cols, flag: str) -> DataFrame:
     """Mean of a 0/1 column per non-NULL value of each grouping column, beside the overall mean."""
-    overall = df.agg(F.avg(F.col(flag).cast("double")).alias("overall_rate"))
+    overall = df.agg(F.avg(F.col(flag).cast("double"))).first()[0]
     long = df.select(F.col(flag).cast("double").alias("f"), _rows(*[
         F.struct(F.lit(c).alias("group_column"), F.col(c).cast("string").alias("group_value")) for c in group_cols]))
     rates = (long.filter(F.col("group_value").isNotNull())
              .groupBy("group_column", "group_value")
              .agg(F.count(F.lit(1)).alias("n"), F.avg("f").alias("positive_rate")))
-    return rates.crossJoin(F.broadcast(overall))
+    return rates.withColumn("overall_rate", F.lit(overall).cast("double"))
 
 
 def top_words(df: DataFrame, text: str, by: str, n: int = 20, min_length: int = 3) -> DataFrame:

@@ -140,9 +140,8 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most frequent training label predicted for every test row."""
     data = ReviewData(spark, data_dir)
-    mode = sampling.majority_label(data.train, LABEL)
-    return data.test.crossJoin(F.broadcast(mode)).select(
-        "row_id", F.col(LABEL).alias("label"), F.col("majority").alias("prediction"))
+    majority = sampling.majority_label(data.train, LABEL).first()[0]
+    return data.test.select("row_id", F.col(LABEL).alias("label"), F.lit(majority).cast("int").alias("prediction"))
 
 
 def vocabulary_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
