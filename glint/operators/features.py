@@ -191,7 +191,7 @@ def mean_word_vectors(docs: DataFrame, vectors: DataFrame, text_col: str, id_col
     zeros = F.array_repeat(F.lit(0.0), dim)
     return (docs.select(id_col).join(sums, id_col, "left")
             .select(id_col, F.coalesce("n_found", F.lit(0)).cast("int").alias("n_found"),
-                    F.coalesce(vector_to_array("m"), zeros).alias("embedding")))
+                    F.when(F.col("m").isNotNull(), vector_to_array("m")).otherwise(zeros).alias("embedding")))
 
 
 def idf_weight(n_docs: int, df: int) -> float:
