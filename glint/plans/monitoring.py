@@ -54,3 +54,13 @@ def windowed_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_rate_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute-by-minute alert state of the five-minute error rate (threshold 0.05 per second)."""
     return M.error_rate_alert(_events(spark, data_dir))
+
+
+LATENCY_HISTOGRAM_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM metric_events
+           WHERE metric = 'request_latency_seconds' AND value IS NOT NULL ORDER BY event_id),
+b AS (SELECT unnest([0.1, 0.3, 0.5, 1.0, 2.0, 5.0, 10.0, 20.0, 30.0, 60.0, NULL]) AS le)
+SELECT CAST(b.le AS DOUBLE) AS le, (SELECT count(*) FROM e WHERE b.le IS NULL OR e.value <= b.le) AS cumulative,
+       (SELECT coalesce(sum(value), 0.0) FROM e) AS sum, (SELECT count(*) FROM e) AS count
+FROM b
+"""

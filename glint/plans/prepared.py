@@ -159,3 +159,57 @@ c AS (SELECT label_class, word, count(*) AS n FROM w WHERE length(word) >= 3 GRO
 r AS (SELECT *, row_number() OVER (PARTITION BY label_class ORDER BY n DESC, word) AS rank FROM c)
 SELECT label_class, rank, word, n FROM r WHERE rank <= 20
 """
+
+
+def _long_sql(cols, source: str, group: str) -> str:
+    parts = [f"SELECT '{c}' AS column_name, {group} AS label_class, CAST({c} AS DOUBLE) AS x FROM {source}"
+             for c in cols]
+    return " UNION ALL ".join(parts)
+
+
+DESCRIBE_NUMERIC_BY_CLASS_SQL = f"""
+WITH p AS ({PREPARED_SQL}), l AS ({_long_sql(DESCRIBE_COLUMNS, 'p', 'label_rating_category')})
+SELECT column_name, label_class, count(x) AS n, avg(x) AS mean,
+       CASE WHEN count(x) >= 2 THEN stddev_samp(x) END AS std, min(x) AS min,
+       quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q75, max(x) AS max
+FROM l GROUP BY GROUPING SETS ((column_name, label_class), (column_name))
+"""
+
+CORRELATION_MATRIX_SQL = f"""
+WITH p AS ({PREPARED_SQL})
+""" + " UNION ALL ".join(
+    f"SELECT '{a}' AS col_a, '{b}' AS col_b, CASE WHEN regr_count(CAST({a} AS DOUBLE), CAST({b} AS DOUBLE)) >= 2 "
+    f"AND regr_sxx(CAST({a} AS DOUBLE), CAST({b} AS DOUBLE)) > 0 AND regr_syy(CAST({a} AS DOUBLE), "
+    f"CAST({b} AS DOUBLE)) > 0 THEN corr(CAST({a} AS DOUBLE), CAST({b} AS DOUBLE)) END AS r FROM p"
+    for ai, a in enumerate(CORRELATION_COLUMNS) for b in CORRELATION_COLUMNS[:ai])
+
+CORRELATION_WITH_LABEL_SQL = f"""
+WITH p AS ({PREPARED_SQL})
+""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CASE WHEN regr_count(CAST(label_rating_category AS DOUBLE), CAST({c} AS DOUBLE)) "
+    f">= 2 AND regr_sxx(CAST(label_rating_category AS DOUBLE), CAST({c} AS DOUBLE)) > 0 AND "
+    f"regr_syy(CAST(label_rating_category AS DOUBLE), CAST({c} AS DOUBLE)) > 0 THEN "
+    f"corr(CAST(label_rating_category AS DOUBLE), CAST({c} AS DOUBLE)) END AS r FROM p"
+    for c in CORRELATION_COLUMNS + prepare.FLAG_FEATURES)
+
+POSITIVE_RATE_BY_GROUP_SQL = f"""
+WITH p AS ({PREPARED_UNFILLED_SQL}), o AS (SELECT avg(label_rating_category) AS overall_rate FROM p)
+""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS group_column, {c} AS group_value, count(*) AS n, avg(label_rating_category) AS positive_rate, "
+    f"(SELECT overall_rate FROM o) AS overall_rate FROM p WHERE {c} IS NOT NULL GROUP BY {c}"
+    for c in GROUP_COLUMNS)
+
+DENSITY_BY_CLASS_SQL = f"""
+WITH p AS ({PREPARED_SQL}),
+l AS (SELECT * FROM ({_long_sql(['review_text_length', 'caps_ratio'], 'p', 'label_rating_category')})
+      WHERE x IS NOT NULL),
+r AS (SELECT column_name, label_class, min(x) AS lo, max(x) AS hi, count(*) AS total FROM l
+      GROUP BY column_name, label_class),
+b AS (SELECT l.column_name, l.label_class, r.lo, r.hi, r.total,
+             CASE WHEN r.hi = r.lo THEN 0 ELSE least(greatest(CAST(floor((l.x - r.lo) * 50.0 / (r.hi - r.lo)) AS INTEGER), 0), 49) END AS bin
+      FROM l JOIN r USING (column_name, label_class))
+SELECT column_name, CAST(label_class AS INTEGER) AS label_class, bin,
+       lo + bin * CASE WHEN hi = lo THEN 1.0 ELSE (hi - lo) / 50 END AS lower, count(*) AS n,
+       count(*) / (any_value(total) * CASE WHEN hi = lo THEN 1.0 ELSE (hi - lo) / 50 END) AS density
+FROM b GROUP BY column_name, label_class, bin, lo, hi
+"""

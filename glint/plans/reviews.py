@@ -198,3 +198,31 @@ def distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews with their typed rating (whole number or NULL) in place of the raw text."""
     return _reviews(spark, data_dir).withColumn("label_rating", ratings.coerce_whole_number("label_rating"))
+
+
+# Columns of the raw review table, for the reference SQL of the row-wise NULL counts.
+REVIEW_TABLE_COLUMNS = ["review_id", "row_index", "source_file", "author_id", "label_rating", "helpfulness",
+                        "total_feedback_count", "total_neg_feedback_count", "total_pos_feedback_count",
+                        "submission_time", "review_text", "review_title", "skin_tone", "eye_color", "skin_type",
+                        "hair_color", "product_id", "product_name", "brand_name", "price_usd"]
+_NULLS = " + ".join(f"CAST({c} IS NULL AS INTEGER)" for c in REVIEW_TABLE_COLUMNS)
+
+MISSING_PER_ROW_SQL = f"""
+SELECT CAST(n_null AS INTEGER) AS n_null, count(*) AS n_rows FROM (SELECT {_NULLS} AS n_null FROM reviews)
+GROUP BY n_null
+"""
+
+SPARSE_REVIEW_ROWS_SQL = f"""
+SELECT count(*) FILTER (WHERE n >= 5) AS sparse_rows,
+       count(*) FILTER (WHERE n >= 5 AND product_id IS NULL) AS missing_product,
+       count(*) FILTER (WHERE n >= 5 AND label_rating IS NULL) AS missing_rating
+FROM (SELECT {_NULLS} AS n, product_id, label_rating FROM reviews)
+"""
+
+CARDINALITY_PROFILE_SQL = " UNION ALL ".join(
+    [f"SELECT 'reviews' AS table_name, '{c}' AS column_name, count(DISTINCT {c}) AS n_distinct, "
+     f"100.0 * count(*) FILTER (WHERE {c} IS NULL) / count(*) AS pct_missing FROM reviews"
+     for c in REVIEW_CATEGORY_COLUMNS]
+    + [f"SELECT 'products' AS table_name, '{c}' AS column_name, count(DISTINCT {c}) AS n_distinct, "
+       f"100.0 * count(*) FILTER (WHERE {c} IS NULL) / count(*) AS pct_missing FROM products"
+       for c in PRODUCT_CATEGORY_COLUMNS])

@@ -49,3 +49,25 @@ SELECT s.pair_id, CASE WHEN s.same AND den.den <> 0 THEN 100.0 * num.num / den.d
        CASE WHEN NOT s.same THEN 'shape mismatch' END AS error
 FROM same s LEFT JOIN num USING (pair_id) LEFT JOIN den USING (pair_id)
 """
+
+
+PARSE_TRACT_RECORDS_SQL = """
+WITH l AS (SELECT file_name, line_no, string_split_regex(regexp_replace(line, '^\\s+|\\s+$', '', 'g'), '\\s+') AS nums
+           FROM housing_lines WHERE line_no > 22),
+v AS (SELECT file_name, line_no, unnest(nums) AS v, generate_subscripts(nums, 1) AS pos FROM l),
+i AS (SELECT file_name, TRY_CAST(v AS DOUBLE) AS v,
+             row_number() OVER (PARTITION BY file_name ORDER BY line_no, pos) - 1 AS idx FROM v WHERE v <> '')
+SELECT file_name, CAST(idx // 14 + 1 AS INTEGER) AS record_no,
+""" + ",\n".join(f"       max(CASE WHEN idx % 14 = {k} THEN v END) AS {name}" for k, name in enumerate(TR.TRACT_FIELDS)) + """
+FROM i GROUP BY file_name, idx // 14
+"""
+
+ABOVE_MEDIAN_GAPS_SQL = f"""
+WITH r AS ({PARSE_TRACT_RECORDS_SQL}), m AS (SELECT median(MEDV) AS med FROM r),
+g AS (""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, avg({c}) FILTER (WHERE MEDV > (SELECT med FROM m)) AS mean_above, "
+    f"avg({c}) FILTER (WHERE NOT MEDV > (SELECT med FROM m)) AS mean_below FROM r" for c in TR.TRACT_FIELDS) + """)
+SELECT column_name, mean_above, mean_below, abs(mean_above - mean_below) AS gap,
+       CAST(row_number() OVER (ORDER BY abs(mean_above - mean_below) DESC, column_name) AS INTEGER) AS rank
+FROM g
+"""

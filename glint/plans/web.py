@@ -174,3 +174,21 @@ def answer_followups(spark: SparkSession, data_dir: str, generate=None) -> DataF
                         context.alias("context"))
     out = W.run_generate(out, "prompt", "answer", generate, W.leading_sentences(F.col("context"), 600))
     return out.select("conv_id", "entry_id", "n_messages", F.length("prompt").alias("prompt_chars"), "answer")
+
+
+TOP_UNIQUE_HITS_SQL = """
+WITH h AS (SELECT *, row_number() OVER (PARTITION BY search_id ORDER BY rank) AS rn,
+                  coalesce(nullif(href, ''), nullif(url, '')) AS address,
+                  regexp_replace(coalesce(topic, ''), '^\\s+|\\s+$', '', 'g') = '' AS blank
+           FROM search_hits),
+u AS (SELECT *, row_number() OVER (PARTITION BY search_id, address ORDER BY rank) AS first
+      FROM h WHERE rn <= 6 AND address IS NOT NULL AND NOT blank),
+k AS (SELECT search_id, CAST(row_number() OVER (PARTITION BY search_id ORDER BY rank) AS INTEGER) AS position,
+             address, coalesce(title, '') AS title, coalesce(body, '') AS snippet, CAST(NULL AS VARCHAR) AS error
+      FROM u WHERE first = 1 QUALIFY position <= 3),
+s AS (SELECT search_id, bool_or(blank) AS blank FROM h GROUP BY search_id)
+SELECT * FROM k
+UNION ALL
+SELECT search_id, 0, NULL, '', '', CASE WHEN blank THEN 'empty topic' ELSE 'no results' END
+FROM s WHERE search_id NOT IN (SELECT search_id FROM k)
+"""
