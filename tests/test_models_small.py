@@ -113,3 +113,34 @@ def test_sample_exact_size(spark):
     df = spark.range(0, 300).withColumnRenamed("id", "row_id")
     assert sampling.sample_exact(df, 120, 42).count() == 120
     assert sampling.sample_exact(df, 1000, 42).count() == 300
+
+
+def test_fold_parallel_naive_bayes_equals_per_fold_fits(spark):
+    """The one-pass grid scoring equals fitting vocabulary and model on each fold's training part."""
+    import random
+    rnd = random.Random(3)
+    words = ["good", "bad", "great", "awful", "fine", "meh", "love", "hate", "ok", "wow"]
+    rows = []
+    for i in range(120):
+        label = int(rnd.random() < 0.6)
+        bias = words[:5] if label else words[5:]
+        text = " ".join(rnd.choice(bias if rnd.random() < 0.6 else words) for _ in range(rnd.randint(1, 8)))
+        rows.append((i, label, i % 5, text))
+    df = spark.createDataFrame(rows, "row_id long, label int, fold int, text string")
+    tokens = df.select("row_id", F.explode(F.split("text", " ")).alias("term"))
+    row_terms = tokens.groupBy("row_id", "term").agg(F.count(F.lit(1)).cast("double").alias("tf"))
+    candidates = [S.NBCandidate(0.5, True), S.NBCandidate(1.0, False)]
+    got = {(r.candidate, r.fold): r.f1_macro for r in
+           S.cross_validated_nb(row_terms, df.select("row_id", "label", "fold"), candidates, 5, 50000).collect()}
+    for fold in range(5):
+        train = df.filter(F.col("fold") != fold)
+        test = df.filter(F.col("fold") == fold)
+        vocab = FE.fit_vocabulary(tokens.join(train.select("row_id"), "row_id", "left_semi"), 50000)
+        counts = FE.term_counts(tokens, vocab)
+        for cand in candidates:
+            model = NaiveBayesModel.fit(counts.join(train.select("row_id"), "row_id", "left_semi"),
+                                        train.select("row_id", "label"), vocab, cand.alpha, cand.fit_prior)
+            scored = model.scores(counts.join(test.select("row_id"), "row_id", "left_semi"), test).join(
+                test.select("row_id", "label"), "row_id")
+            want = metrics_from_confusion(confusion_matrix(scored), digits=None).first().f1_macro
+            assert got[(cand.name, fold)] == pytest.approx(want, abs=1e-12)
