@@ -144,3 +144,18 @@ def test_fold_parallel_naive_bayes_equals_per_fold_fits(spark):
                 test.select("row_id", "label"), "row_id")
             want = metrics_from_confusion(confusion_matrix(scored), digits=None).first().f1_macro
             assert got[(cand.name, fold)] == pytest.approx(want, abs=1e-12)
+
+
+def test_halving_rounds_follow_the_schedule(spark, sf001):
+    from glint.plans.classifier import SearchJob, successive_halving
+    job = SearchJob(spark, sf001, sample_size=600)
+    rounds = successive_halving(job, S.nb_grid()).collect()
+    per_round = {}
+    for r in rounds:
+        per_round.setdefault(r["round"], []).append(r)
+    expected = S.halving_schedule(12, 600)
+    assert [len(per_round[k]) for k in sorted(per_round)] == [c for c, _ in expected]
+    assert [per_round[k][0]["n_rows"] for k in sorted(per_round)] == [n for _, n in expected]
+    for k in sorted(per_round)[1:]:
+        survivors = {r["candidate"] for r in per_round[k - 1] if r["kept"]}
+        assert {r["candidate"] for r in per_round[k]} == survivors
