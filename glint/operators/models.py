@@ -126,3 +126,22 @@ def metrics_from_confusion(confusion: DataFrame, by=(), digits: int | None = 4)
 
 
 METRIC_NAMES = ["f1_macro", "f1_weighted", "accuracy", "precision_macro", "recall_macro"]
+
+
+def dummy_predictions(rows: DataFrame, train_labels: DataFrame, strategy: str = "most_frequent", seed: int = 42,
+                      id_col: str = "row_id") -> DataFrame:
+    """Baseline predictions that ignore the features.
+
+    ``most_frequent`` predicts the most common training label (ties to the
+    smaller); ``uniform`` draws each row's label uniformly from the training
+    labels with a seeded hash of the row id.
+    """
+    labels = sorted(r[0] for r in train_labels.select("label").distinct().collect())
+    if strategy == "most_frequent":
+        counts = train_labels.groupBy("label").count().orderBy(F.desc("count"), F.asc("label")).first()
+        return rows.withColumn("prediction", F.lit(counts["label"]).cast("int"))
+    if strategy == "uniform":
+        pick = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(len(labels)))
+        choice = F.element_at(F.array(*[F.lit(x) for x in labels]), (pick + 1).cast("int"))
+        return rows.withColumn("prediction", choice.cast("int"))
+    raise ValueError(f"unknown strategy {strategy!r}")

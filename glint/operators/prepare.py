@@ -156,3 +156,27 @@ def sparse_rows(df: DataFrame, min_missing: int = 5, key: str = "product_id", la
         F.count_if(sparse & F.col("no_key")).alias("missing_product"),
         F.count_if(sparse & F.col("no_label")).alias("missing_rating"),
     )
+
+
+def project_columns(df: DataFrame, keep=None, drop=(), rename: dict | None = None) -> DataFrame:
+    """Keep, drop and rename columns; names that are absent are ignored."""
+    if keep is not None:
+        df = df.select(*[c for c in keep if c in df.columns])
+    df = df.drop(*[c for c in drop if c in df.columns])
+    present = {a: b for a, b in (rename or {}).items() if a in df.columns}
+    return df.withColumnsRenamed(present) if present else df
+
+
+def filter_records(df: DataFrame, equals: dict | None = None, not_equals: dict | None = None,
+                   at_least: dict | None = None, at_most: dict | None = None) -> DataFrame:
+    """Equality (NULL-safe), inequality and threshold filters, all combined with AND."""
+    cond = F.lit(True)
+    for c, v in (equals or {}).items():
+        cond = cond & F.col(c).eqNullSafe(v)
+    for c, v in (not_equals or {}).items():
+        cond = cond & ~F.col(c).eqNullSafe(v)
+    for c, v in (at_least or {}).items():
+        cond = cond & (F.col(c) >= v)
+    for c, v in (at_most or {}).items():
+        cond = cond & (F.col(c) <= v)
+    return df.filter(cond)

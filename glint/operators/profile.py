@@ -223,3 +223,9 @@ def approx_quantiles(df: DataFrame, col: str, by: str, qs=(0.5, 0.9, 0.99), accu
     names = ["p" + format(x * 100, "g") for x in qs]
     return (df.groupBy(by).agg(q.alias("q"))
             .select(by, *[F.col("q")[i].cast("double").alias(name) for i, name in enumerate(names)]))
+
+
+def group_means(df: DataFrame, by: str) -> DataFrame:
+    """Mean of every numeric column per group."""
+    numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType) and f.name != by]
+    return df.groupBy(by).agg(*[F.avg(c).alias(c) for c in numeric])

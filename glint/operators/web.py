@@ -108,13 +108,17 @@ def run_generate(df: DataFrame, prompt_col: str, out_col: str, generate: Generat
     """Fill ``out_col`` from prompts with ``generate`` in Arrow batches, or with the native ``fallback``."""
     if generate is None:
         return df.withColumn(out_col, fallback)
-    import pandas as pd
+    from pyspark.sql.types import StringType, StructField, StructType
 
-    @F.pandas_udf("string")
-    def call(prompts: pd.Series) -> pd.Series:
-        return pd.Series(generate(prompts)).astype("string")
+    schema = StructType(df.schema.fields + [StructField(out_col, StringType())])
 
-    return df.withColumn(out_col, call(F.col(prompt_col)))
+    def call(batches):
+        for pdf in batches:
+            out = pdf.copy()
+            out[out_col] = list(generate(pdf[prompt_col]))
+            yield out
+
+    return df.mapInPandas(call, schema)
 
 
 def summarize_documents(texts: DataFrame, topics: DataFrame, generate: Generate | None = None) -> DataFrame:
