@@ -78,3 +78,25 @@ def test_one_hot(spark, data):
         for rid, v in zip(rows.row_id, rows[col]):
             key = "unknown" if v is None or (isinstance(v, float) and math.isnan(v)) else str(v)
             assert got[(rid, col)] == index.get(key)
+
+
+def test_svd_projection_matches_numpy(spark, sf0001, data):
+    from glint.plans.training import svd_text_projection
+    d, rows = data
+    k = 20
+    got = {r.row_id: np.array(r.projection) for r in svd_text_projection(spark, sf0001, n_components=k).collect()}
+    n_terms = d.vocabulary.count()
+    weights = d.tfidf.toPandas()
+    ids = sorted(rows.row_id)
+    pos = {rid: i for i, rid in enumerate(ids)}
+    x = np.zeros((len(ids), n_terms))
+    for rid, t, w in zip(weights.row_id, weights.term_index, weights.weight):
+        x[pos[rid], t] = w
+    train = np.array([pos[r] for r in rows[rows.split == "train"].row_id])
+    _, _, vt = np.linalg.svd(x[train], full_matrices=False)
+    want = x @ vt[:k].T
+    mine = np.array([got[r] for r in ids])
+    for c in range(k):
+        sign = 1.0 if np.dot(mine[:, c], want[:, c]) >= 0 else -1.0
+        scale = np.abs(want[:, c]).max()
+        assert np.abs(sign * mine[:, c] - want[:, c]).max() <= 1e-4 * scale
