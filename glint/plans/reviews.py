@@ -189,9 +189,9 @@ FROM c
 
 
 def distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct authors (about 2% relative error) and exact review rows per brand."""
+    """Approximate distinct authors (about 1% standard error) and exact review rows per brand."""
     return _reviews(spark, data_dir).groupBy("brand_name").agg(
-        F.approx_count_distinct("author_id", rsd=0.02).alias("n_authors"),
+        F.approx_count_distinct("author_id", rsd=0.01).alias("n_authors"),
         F.count(F.lit(1)).alias("n_reviews"))
 
 

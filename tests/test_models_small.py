@@ -69,7 +69,7 @@ def test_naive_bayes_probabilities_linear_form_and_shap(spark, small):
         assert mean[t] == pytest.approx(sum(phi.get((r, t), 0.0) for r in range(3)) / 3, abs=1e-12)
 
 
-def test_metrics_published_confusion(spark):
+def test_metrics_of_a_known_confusion_matrix(spark):
     rows = [(0, 0, 35515), (1, 1, 164821), (1, 0, 14457), (0, 1, 3620)]
     conf = spark.createDataFrame(rows, "label int, prediction int, n long")
     m = metrics_from_confusion(conf).first()
