@@ -18,10 +18,13 @@ from glint.functions import text as T
 
 
 def expand_contractions(c, rules=None) -> Column:
+    """Apply the contraction rules in order; texts without an apostrophe skip the regex passes."""
     col = c if isinstance(c, Column) else F.col(c)
+    expanded = col
     for pattern, replacement in rules if rules is not None else lexicon.CONTRACTIONS:
-        col = F.regexp_replace(col, pattern, replacement)
-    return col
+        expanded = F.regexp_replace(expanded, pattern, replacement)
+    has_apostrophe = (F.instr(col, "'") > 0) | (F.instr(col, "’") > 0)
+    return F.when(has_apostrophe, expanded).otherwise(col)
 
 
 def filter_tokens(tokens: Column, stop_words=None, min_length: int = 2) -> Column:

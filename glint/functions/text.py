@@ -59,8 +59,14 @@ def caps_ratio(c) -> Column:
 # --- cleaning ----------------------------------------------------------------
 
 def strip_html_urls(c) -> Column:
-    """Replace each HTML tag, then each web address, with a space."""
-    return F.regexp_replace(F.regexp_replace(_col(c), TAG, " "), URL, " ")
+    """Replace each HTML tag, then each web address, with a space.
+
+    Texts with no ``<`` or no address prefix skip the corresponding regex pass.
+    """
+    col = _col(c)
+    no_tags = F.when(F.instr(col, "<") > 0, F.regexp_replace(col, TAG, " ")).otherwise(col)
+    has_url = (F.instr(no_tags, "http") > 0) | (F.instr(no_tags, "www.") > 0)
+    return F.when(has_url, F.regexp_replace(no_tags, URL, " ")).otherwise(no_tags)
 
 
 def collapse_spaces(c) -> Column:
