@@ -21,16 +21,6 @@ from glint.operators.joins import broadcast_if_small
 # ---------------------------------------------------------------------------
 
 
-def document_tokens(df: DataFrame, text_col: str = "text", id_col: str = "row_id") -> DataFrame:
-    """(row_id, token) for every token occurrence; rows are first co-located by id.
-
-    Hash-partitioning the documents by id once means the per-document counts
-    and norms that follow need no further shuffle.
-    """
-    return (df.select(id_col, text_col).repartition(id_col)
-            .select(id_col, F.explode(T.tokens(text_col)).alias("term")))
-
-
 def fit_vocabulary(tokens: DataFrame, max_features: int = 50000, id_col: str = "row_id") -> DataFrame:
     """The ``max_features`` most frequent terms (ties by term), indexed alphabetically.
 

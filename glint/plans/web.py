@@ -9,7 +9,7 @@ from glint.functions.html import extract_main_text as main_text
 from glint.functions.keys import content_key
 from glint.operators import web as W
 from glint.plans.history import NO_SOURCES, context_block, records
-from glint.session import job_dir
+from glint.session import job_dir, shared_base_dir
 from glint.sources.history import history_entries
 from glint.sources.tables import read_table
 
@@ -108,7 +108,7 @@ def summarize_topics(spark: SparkSession, data_dir: str, generate=None) -> DataF
 
 
 def history_log_path(spark: SparkSession) -> str:
-    from glint.session import shared_base_dir
+    """The shared history log that summary jobs append to."""
     return f"{shared_base_dir(spark)}/history_log"
 
 
