@@ -94,16 +94,25 @@ class ReviewData:
     def tfidf(self) -> DataFrame:
         return FE.tfidf(self.counts, self.idf)
 
+    @cached_property
+    def scaler_stats(self) -> DataFrame:
+        """Per numeric column: median fill, range, mean, population std, median and IQR of training rows."""
+        long = FE.long_numeric(self.train, SCALED_COLUMNS)
+        return materialize(FE.fit_scalers(long), self.spark, "scaler-stats")
+
+    @cached_property
+    def category_index(self) -> DataFrame:
+        """(column_name, value, category_index) of the training categories."""
+        long = FE.long_categories(self.train.select("row_id", *CATEGORY_COLUMNS), CATEGORY_COLUMNS)
+        return materialize(FE.fit_categories(long), self.spark, "category-index")
+
     def scaled(self) -> DataFrame:
         long = FE.long_numeric(self.split, SCALED_COLUMNS, extra=["split"])
-        stats = FE.fit_scalers(long.filter(F.col("split") == "train"))
-        return FE.apply_scalers(long, stats)
+        return FE.apply_scalers(long, self.scaler_stats)
 
     def categories(self) -> tuple[DataFrame, DataFrame]:
-        long = FE.long_categories(self.split.select("row_id", "split", *CATEGORY_COLUMNS), CATEGORY_COLUMNS)
-        train_ids = self.train.select("row_id")
-        index = FE.fit_categories(long.join(train_ids, "row_id", "left_semi"))
-        return FE.apply_categories(long, index), index
+        long = FE.long_categories(self.split.select("row_id", *CATEGORY_COLUMNS), CATEGORY_COLUMNS)
+        return FE.apply_categories(long, self.category_index), self.category_index
 
     def labels(self, which: str | None = None) -> DataFrame:
         df = self.split if which is None else self.split.filter(F.col("split") == which)
