@@ -74,15 +74,18 @@ def fit_scalers(train_long: DataFrame) -> DataFrame:
     median is interpolated between order statistics and std is the population
     standard deviation.
     """
-    medians = train_long.groupBy("column_name").agg(F.percentile("x", 0.5).alias("fill"))
+    from glint.operators.quantiles import exact_quantiles
+
+    medians = exact_quantiles(train_long, ["column_name"], "x", [0.5]).select("column_name", F.col("q0").alias("fill"))
     imputed = train_long.join(F.broadcast(medians), "column_name") \
         .select("column_name", F.coalesce("x", "fill").alias("v"), "fill")
-    return imputed.groupBy("column_name").agg(
+    moments = imputed.groupBy("column_name").agg(
         F.first("fill").alias("fill"), F.min("v").alias("lo"), F.max("v").alias("hi"),
-        F.avg("v").alias("mean"), F.stddev_pop("v").alias("std"),
-        F.percentile("v", [0.25, 0.5, 0.75]).alias("q"),
-    ).select("column_name", "fill", "lo", "hi", "mean", "std", F.col("q")[1].alias("median"),
-             (F.col("q")[2] - F.col("q")[0]).alias("iqr"))
+        F.avg("v").alias("mean"), F.stddev_pop("v").alias("std"))
+    quartiles = exact_quantiles(imputed, ["column_name"], "v", [0.25, 0.5, 0.75])
+    return moments.join(quartiles, "column_name").select(
+        "column_name", "fill", "lo", "hi", "mean", "std", F.col("q1").alias("median"),
+        (F.col("q2") - F.col("q0")).alias("iqr"))
 
 
 def _scaled(num, den):

@@ -107,19 +107,27 @@ def describe_numeric(df: DataFrame, cols, by: str) -> DataFrame:
     """Count, mean, sample std, min, interpolated quartiles and max per column and class.
 
     A row with ``label_class`` NULL summarises all rows together (a rollup).
-    Quartiles are exact, interpolated between order statistics.
+    Quartiles are exact, interpolated between order statistics, and computed
+    without holding a group's values in one task.
     """
+    from glint.operators.quantiles import exact_quantiles
+
     long = df.select(F.col(by).alias("label_class"), _rows(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in cols]))
     stats = (long.rollup("column_name", "label_class")
              .agg(F.count("x").alias("n"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("std"),
-                  F.min("x").alias("min"), F.percentile("x", [0.25, 0.5, 0.75]).alias("q"),
-                  F.max("x").alias("max"), F.grouping("column_name").alias("g")))
-    return (stats.filter(F.col("g") == 0)
-            .select("column_name", F.col("label_class").cast("int"), "n", "mean",
-                    F.when(F.col("n") >= 2, F.col("std")).alias("std"), "min",
-                    F.col("q")[0].alias("q25"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q75"),
-                    "max"))
+                  F.min("x").alias("min"), F.max("x").alias("max"), F.grouping("column_name").alias("g"),
+                  F.grouping("label_class").alias("gc"))
+             .filter(F.col("g") == 0))
+    per_class = exact_quantiles(long, ["column_name", "label_class"], "x", [0.25, 0.5, 0.75]).drop("n")
+    overall = exact_quantiles(long, ["column_name"], "x", [0.25, 0.5, 0.75]).drop("n") \
+        .withColumn("label_class", F.lit(None).cast(long.schema["label_class"].dataType))
+    quart = per_class.withColumn("gc", F.lit(0)).unionByName(overall.withColumn("gc", F.lit(1)))
+    joined = stats.join(quart, (stats["column_name"] == quart["column_name"]) & (stats["gc"] == quart["gc"]) &
+                        stats["label_class"].eqNullSafe(quart["label_class"]), "left")
+    return joined.select(stats["column_name"], stats["label_class"].cast("int").alias("label_class"), "n", "mean",
+                         F.when(F.col("n") >= 2, F.col("std")).alias("std"), "min",
+                         F.col("q0").alias("q25"), F.col("q1").alias("median"), F.col("q2").alias("q75"), "max")
 
 
 def pearson(x: Column, y: Column) -> Column:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from glint.operators.quantiles import exact_quantiles
+
 # Field names of one tract record, in file order.
 TRACT_FIELDS = ["CRIM", "ZN", "INDUS", "CHAS", "NOX", "RM", "AGE", "DIS", "RAD", "TAX", "PTRATIO", "B", "LSTAT",
                 "MEDV"]
@@ -52,7 +54,7 @@ def parse_tract_records(lines: DataFrame, skip: int = 22, width: int = len(TRACT
 
 def median_split_gaps(records: DataFrame, target: str = "MEDV", cols=TRACT_FIELDS) -> DataFrame:
     """Per column: means above and at-or-below the exact median of ``target``, the gap and its rank."""
-    median = records.agg(F.median(target)).first()[0]
+    median = exact_quantiles(records, [], target, [0.5]).first()["q0"]
     above = F.col(target) > F.lit(median)
     means = records.agg(*[F.avg(F.when(above, F.col(c))).alias(f"a_{c}") for c in cols],
                         *[F.avg(F.when(~above, F.col(c))).alias(f"b_{c}") for c in cols])
@@ -65,7 +67,7 @@ def median_split_gaps(records: DataFrame, target: str = "MEDV", cols=TRACT_FIELD
 
 def with_median_flag(records: DataFrame, target: str = "MEDV") -> DataFrame:
     """Adds ``above``: the target is strictly greater than its exact median (one scalar aggregate)."""
-    median = records.agg(F.median(target)).first()[0]
+    median = exact_quantiles(records, [], target, [0.5]).first()["q0"]
     return records.withColumn("above", F.col(target) > F.lit(median))
 
 
