@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glint.operators.ordering import global_row_number
+from glint.operators.quantiles import exact_quantiles
 from glint.sources.tables import read_table
 
 METHODS = ["grid", "random", "halving_grid", "halving_random"]
@@ -116,8 +117,9 @@ def cv_score_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = _runs(spark, data_dir).select(F.col("params")["model"].alias("model"),
                                          F.col("tags")["search_method"].alias("method"),
                                          metric("cv_f1_macro").alias("cv"))
-    return (runs.filter(_present(F.col("method")) & F.col("cv").isNotNull())
-            .groupBy("model", "method").agg(F.median("cv").alias("median_cv_f1"), F.count(F.lit(1)).alias("n")))
+    kept = runs.filter(_present(F.col("method")) & F.col("cv").isNotNull())
+    return exact_quantiles(kept, ["model", "method"], "cv", [0.5]).select(
+        "model", "method", F.col("q0").alias("median_cv_f1"), F.col("n").cast("long").alias("n"))
 
 
 CV_SCORE_MEDIANS_SQL = f"""
