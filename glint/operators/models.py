@@ -36,9 +36,13 @@ class NaiveBayesModel:
         ``p(t|c) = (sum of t's counts in c + alpha) / (all counts in c + alpha * V)``;
         the prior is the class share of rows, or uniform when ``fit_prior`` is false.
         """
+        from glint.session import shared_base_dir
+
+        shared_base_dir(counts.sparkSession)
         sums = (counts.join(labels, "row_id")
                 .groupBy("term_index").pivot("label", list(CLASSES)).agg(F.sum("tf")))
-        terms = vocabulary.select("term_index").join(sums, "term_index", "left").fillna(0.0)
+        # The per-class sums feed the totals, the probabilities and every later scoring: compute them once.
+        terms = vocabulary.select("term_index").join(sums, "term_index", "left").fillna(0.0).checkpoint(eager=True)
         totals = terms.agg(*[F.sum(str(c)).alias(f"n{c}") for c in CLASSES], F.count(F.lit(1)).alias("v")).first()
         sizes = {r[0]: r[1] for r in labels.groupBy("label").count().collect()}
         n = sum(sizes.values())
@@ -46,7 +50,7 @@ class NaiveBayesModel:
                   else math.log(1.0 / len(CLASSES)) for c in CLASSES}
         v = totals["v"]
         lp = [F.log((F.col(str(c)) + alpha) / F.lit(totals[f"n{c}"] + alpha * v)).alias(f"lp{c}") for c in CLASSES]
-        return cls(terms.select("term_index", *lp), priors, alpha, fit_prior)
+        return cls(terms.select("term_index", *lp).checkpoint(eager=True), priors, alpha, fit_prior)
 
     def scores(self, counts: DataFrame, rows: DataFrame) -> DataFrame:
         """(row_id, score0, score1, prediction) for every row of ``rows``; ties predict 0."""
