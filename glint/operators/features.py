@@ -30,6 +30,7 @@ def fit_vocabulary(tokens: DataFrame, max_features: int = 50000, id_col: str = "
     per_doc = tokens.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
     stats = per_doc.groupBy("term").agg(F.sum("tf").alias("total_count"), F.count(F.lit(1)).alias("doc_freq"))
     kept = stats.orderBy(F.desc("total_count"), F.asc("term")).limit(max_features)
+    # Indexing runs over the kept terms only, at most max_features rows.
     w = Window.orderBy("term")
     return kept.select("term", (F.row_number().over(w) - 1).cast("int").alias("term_index"),
                        "total_count", "doc_freq")
@@ -160,6 +161,7 @@ def chi2_scores(features: DataFrame, labels: DataFrame, index_col: str = "featur
 def top_k_scores(scores: DataFrame, k: int, index_col: str = "feature_index", score: str = "chi2") -> DataFrame:
     """The ``k`` highest scores (NULL last, ties by index) with rank 1..k."""
     kept = scores.orderBy(F.desc_nulls_last(score), F.asc(index_col)).limit(k)
+    # Ranks are numbered over the k kept rows only.
     w = Window.orderBy(F.desc_nulls_last(score), F.asc(index_col))
     return kept.withColumn("rank", F.row_number().over(w).cast("int"))
 

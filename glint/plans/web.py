@@ -30,6 +30,7 @@ def hot_topics(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     searches = _hits(spark, data_dir).select("search_id", topic.alias("topic")).filter(F.col("topic") != "")
     counts = searches.groupBy("topic").agg(F.count_distinct("search_id").alias("n_searches"))
     top = counts.orderBy(F.desc("n_searches"), F.asc("topic")).limit(n)
+    # Ranked over the n rows the limit kept.
     w = Window.orderBy(F.desc("n_searches"), F.asc("topic"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "topic", "n_searches")
 
