@@ -213,3 +213,22 @@ SELECT column_name, CAST(label_class AS INTEGER) AS label_class, bin,
        count(*) / (any_value(total) * CASE WHEN hi = lo THEN 1.0 ELSE (hi - lo) / 50 END) AS density
 FROM b GROUP BY column_name, label_class, bin, lo, hi
 """
+
+
+# Types of the review columns when shards arrive as CSV text.
+REVIEW_TYPES = {"review_id": "bigint", "row_index": "bigint", "helpfulness": "double", "total_feedback_count": "bigint",
+                "total_neg_feedback_count": "bigint", "total_pos_feedback_count": "bigint", "price_usd": "double"}
+
+
+def prepare_reviews_from_shards(spark: SparkSession, shard_pattern: str, products: DataFrame, out_dir: str) -> dict:
+    """Preparation job over raw CSV review shards, aligned by column name, written to ``out_dir``.
+
+    Returns the row counts per step.  Numeric review columns are cast to their
+    types; every other column stays text as read.
+    """
+    from glint.sources.files import read_csv_shards
+
+    shards = read_csv_shards(spark, shard_pattern)
+    typed = shards.select(*[F.col(f"`{c}`").try_cast(REVIEW_TYPES[c]).alias(c) if c in REVIEW_TYPES else F.col(f"`{c}`")
+                            for c in shards.columns])
+    return run_prepare_job(spark, typed, products, out_dir)

@@ -98,8 +98,12 @@ def read_csv_typed(spark: SparkSession, path, na_tokens=NA_TOKENS) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Header and rows, quotes doubled inside quoted fields; replaces the folder's contents."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    """Header and rows, quotes doubled inside quoted fields, values written as they are (no trimming).
+
+    Replaces the folder's contents.
+    """
+    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

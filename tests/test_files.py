@@ -52,3 +52,25 @@ def test_text_files_parse_like_the_line_table(spark, sf001):
     want = parse_tract_records(lines).toPandas()
     key = ["file_name", "record_no"]
     assert got.sort_values(key).reset_index(drop=True).equals(want.sort_values(key).reset_index(drop=True))
+
+
+def test_prepare_from_csv_shards_matches_the_table(spark, sf0001):
+    from glint.plans import prepared
+    reviews = spark.read.parquet(f"{sf0001}/reviews.parquet")
+    products = spark.read.parquet(f"{sf0001}/products.parquet")
+    # CSV cannot tell an empty string from a missing value, so compare on input where both read as missing.
+    text_cols = [f.name for f in reviews.schema.fields if f.dataType.simpleString() == "string"]
+    reviews = reviews.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) if c in text_cols else F.col(c)
+                               for c in reviews.columns])
+    folder = tempfile.mkdtemp(prefix="glint-review-shards-")
+    names = sorted(r[0] for r in reviews.select("source_file").distinct().collect())
+    for i, name in enumerate(names):
+        cols = reviews.columns[::-1] if i % 2 else reviews.columns
+        files.write_csv(reviews.filter(F.col("source_file") == name).select(*cols), f"{folder}/{name}")
+    out_csv, out_table = tempfile.mkdtemp(), tempfile.mkdtemp()
+    counts_csv = prepared.prepare_reviews_from_shards(spark, f"{folder}/*/*.csv", products, out_csv)
+    counts_table = prepared.run_prepare_job(spark, reviews, products, out_table)
+    assert counts_csv == counts_table
+    a = spark.read.parquet(f"{out_csv}/prepared")
+    b = spark.read.parquet(f"{out_table}/prepared")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
