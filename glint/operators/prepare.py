@@ -125,6 +125,26 @@ def prepared_before_fill(reviews: DataFrame, products: DataFrame) -> DataFrame:
     return drop_missing(distinct, PREPARE_REQUIRED).select("row_id", *PREPARED_COLUMNS)
 
 
+TYPED_REVIEW_COLUMNS = ["review_id", "source_file", "author_id", "rating", "submission_date", "review_text",
+                        "review_title", "product_id", "total_feedback_count", "helpfulness"]
+
+
+def review_outcomes(reviews: DataFrame) -> DataFrame:
+    """Every input row once, typed, with ``outcome`` 'typed' or 'quarantine' and the raw rating kept.
+
+    Writing this partitioned by ``outcome`` produces the typed table and the
+    quarantine in a single pass over the input.
+    """
+    rated = reviews.withColumn("rating", R.star_rating("label_rating"))
+    return rated.select(
+        "review_id", "source_file", "author_id", "rating",
+        R.parse_review_date("submission_time").alias("submission_date"),
+        "review_text", "review_title", "product_id", "total_feedback_count", "helpfulness",
+        F.col("label_rating").alias("raw_rating"),
+        F.when(F.col("rating").isNull(), F.lit("unreadable rating")).alias("reason"),
+        F.when(F.col("rating").isNull(), F.lit("quarantine")).otherwise(F.lit("typed")).alias("outcome"))
+
+
 def load_review_shards(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw reviews into a typed table and a quarantine of unreadable ratings.
 

@@ -123,15 +123,15 @@ FROM reviews WHERE review_text IS NOT NULL AND product_id IS NOT NULL
 
 
 def load_review_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed review table; rows with an unreadable rating go to a quarantine table.
+    """Typed review table; rows with an unreadable rating go to a quarantine with their raw value.
 
-    Both tables are written to a fresh shared folder; the typed one is returned.
+    One pass over the input writes both, as the two ``outcome`` partitions of
+    a fresh shared folder; the typed partition is returned.
     """
-    typed, quarantine = prepare.load_review_shards(_reviews(spark, data_dir))
     out = job_dir(spark, "review-shards")
-    typed.write.mode("overwrite").parquet(f"{out}/typed")
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/typed")
+    prepare.review_outcomes(_reviews(spark, data_dir)).write.mode("overwrite").partitionBy("outcome").parquet(out)
+    written = spark.read.parquet(out)
+    return written.filter(F.col("outcome") == "typed").select(*prepare.TYPED_REVIEW_COLUMNS)
 
 
 LOAD_REVIEW_SHARDS_SQL = """

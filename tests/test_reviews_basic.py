@@ -72,3 +72,17 @@ def test_load_review_shards_partitions_every_row(spark, sf001):
     typed, quarantine = load_review_shards(raw)
     assert typed.count() + quarantine.count() == raw.count()
     assert quarantine.filter(F.col("raw_rating").isin("1", "2", "3", "4", "5")).count() == 0
+
+
+def test_review_outcomes_cover_every_row_once(spark, sf001):
+    from glint.operators.prepare import load_review_shards, review_outcomes
+    raw = spark.read.parquet(f"{sf001}/reviews.parquet")
+    outcomes = review_outcomes(raw)
+    typed, quarantine = load_review_shards(raw)
+    counts = {r.outcome: r["count"] for r in outcomes.groupBy("outcome").count().collect()}
+    assert counts["typed"] == typed.count() and counts["quarantine"] == quarantine.count()
+    assert sum(counts.values()) == raw.count()
+    bad = outcomes.filter("outcome = 'quarantine'")
+    assert bad.filter(F.col("rating").isNotNull()).count() == 0
+    assert bad.select("review_id", "raw_rating").exceptAll(
+        quarantine.select("review_id", "raw_rating")).count() == 0
