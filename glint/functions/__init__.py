@@ -1,0 +1 @@
+"""Column expressions: text statistics and cleaning, tokens, ratings, HTML main text, content keys."""

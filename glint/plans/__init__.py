@@ -1,0 +1 @@
+"""Queries: each binds operators to the input tables as a function (spark, data_dir) -> DataFrame."""
