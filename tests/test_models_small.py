@@ -159,3 +159,14 @@ def test_halving_rounds_follow_the_schedule(spark, sf001):
     for k in sorted(per_round)[1:]:
         survivors = {r["candidate"] for r in per_round[k - 1] if r["kept"]}
         assert {r["candidate"] for r in per_round[k]} == survivors
+
+
+def test_random_search_scores_equal_grid_scores(spark, sf0001):
+    from glint.plans.classifier import SearchJob
+    job = SearchJob(spark, sf0001)
+    grid = {r.candidate: r.mean_f1 for r in job.score(S.nb_grid()).collect()}
+    drawn = sampling.draw_without_replacement([c.name for c in S.nb_grid()], 10, 42)
+    subset = [c for c in S.nb_grid() if c.name in drawn]
+    again = {r.candidate: r.mean_f1 for r in job.score(subset).collect()}
+    assert len(again) == 10
+    assert all(abs(again[k] - grid[k]) < 1e-9 for k in again)
