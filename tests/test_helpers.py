@@ -63,3 +63,16 @@ def test_pipeline_model_reloads_identically(spark):
     before = [r.prediction for r in model.transform(df).orderBy("row_id").collect()]
     after = [r.prediction for r in PipelineModel.load(path).transform(df).orderBy("row_id").collect()]
     assert before == after
+
+
+def test_main_text_extraction_rules(spark):
+    from glint.functions.html import extract_main_text
+    # a made-up page: boilerplate around an article, a script holding a closing tag, entities of every kind
+    page = ("<html><head><script>var s = '</p>';</script><style>p{}</style></head><body>"
+            "<nav><a href='/'>Home</a></nav><article><h1>Title</h1><p>Caf&#233; &amp; tea &#x41;&#128512; "
+            "&lt;ok&gt;<!-- hidden --></p><table><tr><td>cell</td></tr></table><p>Second</article>"
+            "<footer>legal</footer></body></html>")
+    df = spark.createDataFrame([(page,), ("<html><nav>menu</nav></html>",), (None,)], "html string")
+    got = [r[0] for r in df.select(extract_main_text("html")).collect()]
+    assert got[0] == "Title\nCafé & tea A😀 <ok>\nSecond"
+    assert got[1] == "" and got[2] == ""
