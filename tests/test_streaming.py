@@ -120,3 +120,24 @@ def test_review_ingest_exactly_once(spark, sf001):
     assert got.review_id.is_unique
     compare_frames(got, want, ["review_id", "rating", "submission_date", "review_text", "product_id"])
     assert spark.read.parquet(f"{base}/q").count() == quarantine.count()
+
+
+def test_alert_stream_continues_across_a_restart(spark, delivered):
+    """Half the feed, stop, then the rest from the same checkpoint: same evaluations as one run."""
+    import shutil
+
+    events, folder = delivered
+    staged = tempfile.mkdtemp(prefix="glint-staged-")
+    out, ck = tempfile.mkdtemp(), tempfile.mkdtemp()
+    for i in (1, 2, 3):
+        shutil.copytree(f"{folder}/in/{i}", f"{staged}/in/{i}")
+    SM.run_error_rate_alert(spark, _stream(spark, staged, events.schema, 1), out + "/a", ck)
+    for i in (4, 5, 6):
+        shutil.copytree(f"{folder}/in/{i}", f"{staged}/in/{i}")
+    got = SM.run_error_rate_alert(spark, _stream(spark, staged, events.schema, 1), out + "/a", ck).toPandas()
+    single_out, single_ck = tempfile.mkdtemp(), tempfile.mkdtemp()
+    once = SM.run_error_rate_alert(spark, _stream(spark, folder, events.schema, 1), single_out + "/a",
+                                   single_ck).toPandas()
+    assert got.eval_time.is_unique
+    cut = min(got.eval_time.max(), once.eval_time.max())
+    compare_frames(got[got.eval_time <= cut], once[once.eval_time <= cut], ["eval_time", "n_errors", "state"])
