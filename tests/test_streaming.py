@@ -141,3 +141,28 @@ def test_alert_stream_continues_across_a_restart(spark, delivered):
     assert got.eval_time.is_unique
     cut = min(got.eval_time.max(), once.eval_time.max())
     compare_frames(got[got.eval_time <= cut], once[once.eval_time <= cut], ["eval_time", "n_errors", "state"])
+
+
+def test_ttl_replay_stream_keeps_key_state_across_a_restart(spark, sf001):
+    import shutil
+
+    from pyspark.sql import Window
+
+    from glint.operators import cache
+    from glint.streaming import cache as SC
+    requests = spark.read.parquet(f"{sf001}/cache_requests.parquet")
+    folder = tempfile.mkdtemp(prefix="glint-requests-restart-")
+    parts = requests.withColumn("part", F.ntile(4).over(Window.orderBy("ts", "request_id")))
+    for i in range(1, 5):
+        parts.filter(F.col("part") == i).drop("part").coalesce(1).write.parquet(f"{folder}/all/{i}")
+    staged = tempfile.mkdtemp(prefix="glint-requests-staged-")
+    out, ck = tempfile.mkdtemp(), tempfile.mkdtemp()
+    for i in (1, 2):
+        shutil.copytree(f"{folder}/all/{i}", f"{staged}/in/{i}")
+    SC.run_ttl_replay(spark, stream_folder(spark, f"{staged}/in/*", requests.schema, 1), out + "/o", ck)
+    for i in (3, 4):
+        shutil.copytree(f"{folder}/all/{i}", f"{staged}/in/{i}")
+    got = SC.run_ttl_replay(spark, stream_folder(spark, f"{staged}/in/*", requests.schema, 1), out + "/o",
+                            ck).toPandas()
+    assert got.request_id.is_unique
+    compare_frames(got, cache.replay(requests).toPandas(), ["request_id", "key", "result", "served_value"])
