@@ -125,3 +125,10 @@ def test_mean_word_vectors_match_python(spark, sf0001):
         assert n == len(found)
         want = np.mean(found, axis=0) if found else np.zeros(dim)
         assert np.allclose(np.asarray(emb), want, atol=1e-6)
+
+
+def test_tfidf_rows_have_unit_norm(spark, data):
+    from pyspark.sql import functions as F
+    d, _ = data
+    norms = d.tfidf.groupBy("row_id").agg(F.sum(F.col("weight") * F.col("weight")).alias("s")).collect()
+    assert len(norms) > 0 and all(abs(r.s - 1.0) < 1e-9 for r in norms)
