@@ -13,14 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from glint.llm import tokens
 from glint.llm.shingles import slices
-from glint.llm.tokens import encode, tokenizer_path
+from glint.llm.tokens import tokenizer_path
 from glint.session import materialize
 from glint.sources.tables import read_table
 
 BUCKETS = 16
 BATCH_TOKENS = 65_536
-END_ID = 2
 # Lengths up to this are histogram bins of their own; each doubling beyond it has half as many bins.
 EXACT_LENGTHS = 512
 SHARD_DOCUMENTS = 50_000
@@ -65,12 +65,12 @@ def optimal_buckets(lengths: np.ndarray, counts: np.ndarray, totals: np.ndarray,
 
 
 def count_tokens(docs: DataFrame, text_col: str, path: str) -> DataFrame:
-    """Each row of ``docs`` without its text as struct ``doc``, with ``n_tokens``, the end id included."""
+    """Each row of ``docs`` without its text as struct ``doc``, with ``n_tokens``, one end id included."""
     def count(batches):
         for batch in batches:
             for start, texts in slices(batch.column(1)):
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(texts)),
-                                                  pa.array(encode(texts, path, END_ID)[1])], names=["doc", "n_tokens"])
+                                                  pa.array(tokens.count(texts, path) + 1)], names=["doc", "n_tokens"])
 
     rest = [F.col(f"`{c}`") for c in docs.columns if c != text_col] or [F.lit(None).cast("string").alias("none")]
     nested = docs.select(F.struct(*rest).alias("doc"), F.col(text_col).alias("text"))

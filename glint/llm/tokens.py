@@ -8,6 +8,8 @@ its ids are reused wherever the piece occurs. Texts with other white space besid
 from __future__ import annotations
 
 import os
+from array import array
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -15,8 +17,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-# A space beside other white space, where pieces would depend on their neighbours.
-_RUNS = r"[\s\v\x{1c}-\x{1f}\x{85}\p{Z}] | [\s\v\x{1c}-\x{1f}\x{85}\p{Z}]"
+# Texts with these are encoded whole: a space beside other white space, where pieces would depend on their
+# neighbours, and the character that marks borders below.
+_WHOLE = r"[\s\v\x{1c}-\x{1f}\x{85}\p{Z}] | [\s\v\x{1c}-\x{1f}\x{85}\p{Z}]|\x{0}"
+# Borders inside a piece that the tokenizer never merges across: a letter before a mark, and a single line
+# break between a mark and a letter.
+_LETTER = "a-zA-ZÀ-ÖØ-öø-ÿ"
+_BORDERS = ((rf"([{_LETTER}])([.,;:!?#*$&%)\n])", "\\1\0\\2"), (rf"([.,;:!?#*$&%)])\n([{_LETTER}])", "\\1\0\n\0\\2"))
+# Known parts of one Python worker, by tokenizer file; emptied when full.
+_CACHE_SIZE = 500_000
+_known_ids: dict[str, dict[str, bytes]] = {}
+_known_counts: dict[str, dict[str, int]] = {}
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -32,10 +43,20 @@ def _load(path: str):
     return Tokenizer.from_file(path)
 
 
-def _flatten(encoded) -> tuple[np.ndarray, np.ndarray]:
-    lengths = np.fromiter((len(e) for e in encoded), np.int64, len(encoded))
-    ids = np.fromiter((i for e in encoded for i in e.ids), np.uint32, int(lengths.sum()))
-    return ids, lengths
+def _look_up(parts: list[str], path: str, known: dict, value) -> list:
+    """``value`` of each part's encoding; parts that are not in ``known`` are encoded by the library."""
+    if len(known) > _CACHE_SIZE:
+        known.clear()
+    tokenizer = _load(path)
+    new = [p for p in parts if p not in known]
+    for start in range(0, len(new), 10_000):
+        some = new[start:start + 10_000]
+        known.update(zip(some, map(value, tokenizer.encode_batch_fast(some, add_special_tokens=False)), strict=True))
+    return [known[p] for p in parts]
+
+
+def _id_bytes(encoding) -> bytes:
+    return array("I", encoding.ids).tobytes()
 
 
 def _gather(ids: np.ndarray, lengths: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,26 +71,62 @@ def _sum_runs(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return total[offsets[1:]] - total[offsets[:-1]]
 
 
-def encode(texts: pa.Array, path: str, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """(all ids in text order, number of ids of each text), each text closed by ``end_id`` if given.
+@dataclass(frozen=True)
+class _Split:
+    """Texts as runs of pieces, and distinct pieces as runs of distinct parts."""
 
-    NULL counts as the empty text.
-    """
-    tokenizer = _load(path)
+    rows: np.ndarray  # the piece at every place of the batch
+    offsets: np.ndarray  # where each text's pieces begin
+    parts: list[str]
+    piece_parts: np.ndarray
+    piece_offsets: np.ndarray
+    whole: np.ndarray  # which texts must be encoded whole; they have one empty piece here
+    texts: list[str]
+
+
+def _split(texts: pa.Array) -> _Split:
     texts = pa.concat_arrays([pc.fill_null(texts, "").cast(pa.large_string())])
-    whole = np.asarray(pc.match_substring_regex(texts, _RUNS))
+    whole = np.asarray(pc.match_substring_regex(texts, _WHOLE))
     pieces = pc.split_pattern(pc.if_else(pa.array(whole), "", texts), " ")
     offsets = np.asarray(pieces.offsets) - pieces.offsets[0].as_py()
     coded = pieces.flatten().dictionary_encode()
     rows = np.asarray(coded.indices).astype(np.int64)
-    names = coded.dictionary.to_pylist()
-    # First pieces have no space before them, so they are encoded apart.
-    first = offsets[:-1]
-    used, place = np.unique(rows[first], return_inverse=True)
-    ids, lengths = _flatten(tokenizer.encode_batch_fast(
-        [" " + n for n in names] + [names[i] for i in used] + texts.filter(pa.array(whole)).to_pylist(), add_special_tokens=False))
-    rows[first] = len(names) + place
-    rows[first[whole]] = len(names) + len(used) + np.arange(int(whole.sum()))
+    # First pieces have no space before them, so they are pieces of their own.
+    used, place = np.unique(rows[offsets[:-1]], return_inverse=True)
+    rows[offsets[:-1]] = len(coded.dictionary) + place
+    after_space = pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), coded.dictionary, pa.scalar("", pa.large_string()))
+    names = pa.concat_arrays([after_space, coded.dictionary.take(pa.array(used))])
+    for pattern, marked in _BORDERS:
+        names = pc.replace_substring_regex(names, pattern, marked)
+    cut = pc.split_pattern(names, "\0")
+    parts = cut.flatten().dictionary_encode()
+    return _Split(rows, offsets, parts.dictionary.to_pylist(), np.asarray(parts.indices).astype(np.int64),
+                  np.asarray(cut.offsets) - cut.offsets[0].as_py(), whole, texts.filter(pa.array(whole)).to_pylist())
+
+
+def count(texts: pa.Array, path: str) -> np.ndarray:
+    """The number of ids of each text. NULL counts as the empty text."""
+    s = _split(texts)
+    lengths = np.array(_look_up(s.parts, path, _known_counts.setdefault(path, {}), len), np.int64)
+    out = _sum_runs(_sum_runs(lengths[s.piece_parts], s.piece_offsets)[s.rows], s.offsets)
+    out[s.whole] = [len(_load(path).encode(t, add_special_tokens=False)) for t in s.texts]
+    return out
+
+
+def encode(texts: pa.Array, path: str, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """(all ids in text order, number of ids of each text), each text closed by ``end_id`` if given.
+
+    NULL counts as the empty text.
+    """
+    s = _split(texts)
+    found = _look_up(s.parts, path, _known_ids.setdefault(path, {}), _id_bytes)
+    ids = np.frombuffer(b"".join(found), np.uint32)
+    ids, taken = _gather(ids, np.fromiter(map(len, found), np.int64, len(found)) // 4, s.piece_parts)
+    lengths, rows, offsets = _sum_runs(taken, s.piece_offsets), s.rows, s.offsets
+    if s.whole.any():
+        encoded = [np.array(_load(path).encode(t, add_special_tokens=False).ids, np.uint32) for t in s.texts]
+        rows[offsets[:-1][s.whole]] = len(lengths) + np.arange(len(encoded))
+        ids, lengths = np.concatenate([ids, *encoded]), np.concatenate([lengths, [len(e) for e in encoded]])
     if end_id is not None:
         ends = offsets[1:] + np.arange(len(texts))
         rows = np.insert(rows, offsets[1:], len(lengths))

@@ -4,7 +4,7 @@ import random
 
 import pyarrow as pa
 
-from glint.llm.tokens import _load, encode, tokenizer_path
+from glint.llm.tokens import _load, count, encode, tokenizer_path
 
 
 def test_pieces_give_the_same_ids_as_whole_texts():
@@ -17,6 +17,7 @@ def test_pieces_give_the_same_ids_as_whole_texts():
     ids, lengths = encode(pa.array(texts).slice(0), tokenizer_path(), end_id=2)
     assert lengths.tolist() == [len(e) for e in expected]
     assert ids.tolist() == [i for e in expected for i in e]
+    assert count(pa.array(texts), tokenizer_path()).tolist() == [len(e) - 1 for e in expected]
     ids, lengths = encode(pa.array(texts).slice(5, 40), tokenizer_path())
     assert ids.tolist() == [i for e in expected[5:45] for i in e[:-1]]
     assert len(encode(pa.array([], pa.string()), tokenizer_path(), 2)[0]) == 0
