@@ -23,7 +23,7 @@ SYMBOLS = "#*$%&|<>"
 # upper quantile, and never below the rule's floor, so that uniformly clean groups do not reject their best.
 QUANTILES = (0.5, 0.75)
 SPREADS = 6.0
-FLOORS = {"symbols": 0.08, "repeats": 0.3, "copied_lines": 0.4}
+FLOORS = {"symbols": 0.08, "repeats": 0.45, "copied_lines": 0.6}
 # Groups with fewer documents use the limits of the next wider group.
 MIN_GROUP = 200
 
