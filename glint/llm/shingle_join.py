@@ -13,8 +13,8 @@ one node of the join, so exact copies never meet each other.
 Only connectivity is asked for, so a list is scanned in two steps: every member is compared with the list's
 leader (the member with the fewest rarer shingles), and afterwards only members of different components are
 compared with each other. Large groups of near copies are connected by the first step and never compared
-pair by pair. The order of shingles puts very common ones last. It comes from a fixed-size table of counts over
-all texts; any order gives the same links, and a good one gives short lists.
+pair by pair. The order of shingles puts common ones last. It comes from a fixed-size table of counts over all
+texts; any order gives the same links, and a good one gives short lists.
 """
 
 from __future__ import annotations
@@ -69,7 +69,7 @@ def _partners(n: int, boundary: int, percent: int):
 
 
 def _common_levels(docs: DataFrame, text_col: str, width: int) -> np.ndarray:
-    """For each counter: 0 for ordinary shingles, else a level that rises with how common they are."""
+    """How many texts share each counter: a rough measure of how common its shingles are."""
     size = 1 << COUNTER_BITS
 
     def count(batches):
@@ -102,8 +102,7 @@ def _common_levels(docs: DataFrame, text_col: str, width: int) -> np.ndarray:
     counts = np.zeros(size, np.int64)
     for row in summed.collect():  # one fixed-size table, whatever the input
         counts[row["part"] * _CHUNK:(row["part"] + 1) * _CHUNK] = np.frombuffer(row["counts"], np.int64)
-    usual = float(np.median(counts))
-    return np.where(counts > usual + 6 * np.sqrt(usual) + 8, 2 * np.log2(np.maximum(counts, 1)), 0).astype(np.uint8)
+    return np.minimum(counts, np.iinfo(np.uint32).max).astype(np.uint32)
 
 
 def _bitmap(hashes: np.ndarray) -> bytes:
@@ -294,11 +293,12 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     posted = (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).cast("int")
     postings = (signed.where(F.col("keys").isNotNull() & (100 * F.col("n") >= percent * (boundary + 1)))
                 .select("node", "n", F.posexplode(F.slice("keys", F.lit(1), posted)).alias("place", "shingle")))
-    lists = (postings.groupBy("shingle")
-             .agg(F.min(F.struct("place", "node", "n")).alias("y"), F.min("node").alias("lo"), F.max("node").alias("hi"))
-             .where("lo < hi").select("shingle", "y"))
-    members = materialize(postings.join(lists, "shingle"), spark, "near-copy-lists")
-    led = (members.select(F.struct("node", "n", "place").alias("x"), "y")
+    repeated = postings.groupBy("shingle").count().where("count > 1").select("shingle")
+    members = materialize(postings.join(repeated, "shingle"), spark, "near-copy-lists")
+    leaders = (members.groupBy("shingle")
+               .agg(F.min(F.struct("place", "node", "n")).alias("y"), F.min("node").alias("lo"), F.max("node").alias("hi"))
+               .where("lo < hi").select("shingle", "y"))
+    led = (members.join(leaders, "shingle").select(F.struct("node", "n", "place").alias("x"), "y")
            .where((F.col("x.node") != F.col("y.node")) & _can_link(percent)))
     links = materialize(_proven(_ordered_pairs(led), nodes, docs, id_col, text_col, width, percent)
                         .union(_light_links(nodes, boundary, percent)), spark, "near-copy-links")
