@@ -68,7 +68,7 @@ def count_tokens(docs: DataFrame, text_col: str, path: str) -> DataFrame:
     """Each row of ``docs`` without its text as struct ``doc``, with ``n_tokens``, one end id included."""
     def count(batches):
         for batch in batches:
-            for start, texts in slices(batch.column(1)):
+            for start, texts in slices(batch.column(1), 8 << 20):
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(texts)),
                                                   pa.array(tokens.count(texts, path) + 1)], names=["doc", "n_tokens"])
 

@@ -29,7 +29,7 @@ _BYTE_VALUE = mix(_FOLDED + np.uint64(1))
 _BYTE_VALUE[_SPACE] = 0
 
 
-def slices(texts: pa.Array, max_bytes: int = 8 << 20):
+def slices(texts: pa.Array, max_bytes: int = 2 << 20):
     """Cut a string array into runs of about ``max_bytes``; one longer text makes a run of its own."""
     ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0)).astype(np.int64))
     start = 0
