@@ -134,15 +134,13 @@ def error_rate_alert(events: DataFrame, threshold: float = 0.05, window_minutes:
         .select((F.col("m") + F.make_dt_interval(mins=F.col("k"))).alias("eval_time"), "c") \
         .groupBy("eval_time").agg(F.sum("c").alias("n_errors"))
     span = per_minute.agg(F.min("m").alias("lo"), F.max("m").alias("hi"))
-    times = span.select(F.explode(F.sequence(F.col("lo") + F.expr("INTERVAL 1 MINUTE"),
+    times = span.select(F.posexplode(F.sequence(F.col("lo") + F.expr("INTERVAL 1 MINUTE"),
                                              F.col("hi") + F.make_dt_interval(mins=F.lit(window_minutes)),
-                                             F.expr("INTERVAL 1 MINUTE"))).alias("eval_time"))
-    evals = times.join(fed, "eval_time", "left").select("eval_time", F.coalesce("n_errors", F.lit(0)).alias("n_errors"))
+                                             F.expr("INTERVAL 1 MINUTE"))).alias("i", "eval_time"))
+    evals = times.join(fed, "eval_time", "left").select("eval_time", (F.col("i") + 1).alias("i"),
+                                                        F.coalesce("n_errors", F.lit(0)).alias("n_errors"))
     firing = F.col("n_errors") / float(window_minutes * 60) > threshold
-    evals = evals.withColumn("on", firing)
-    from glint.operators.ordering import global_row_number
-
-    numbered = global_row_number(evals, [F.col("eval_time")], "i")
+    numbered = evals.withColumn("on", firing)
     offs = numbered.filter(~F.col("on")).select(F.col("i").alias("off_i"), F.col("eval_time").alias("__t"),
                                                F.col("i").cast("long").alias("__o"), F.lit("all").alias("__k"))
     probes = numbered.select("eval_time", "n_errors", "on", "i", F.col("eval_time").alias("__t"),

@@ -12,12 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from glint.session import materialize
+
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "rank",
                       partitions: int | None = None) -> DataFrame:
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
-    ranged = df.repartitionByRange(n, *order).withColumn("__part", F.spark_partition_id())
+    # Range bounds are sampled anew each time a plan runs, so both uses below must read the same written rows.
+    ranged = materialize(df.repartitionByRange(n, *order).withColumn("__part", F.spark_partition_id()), spark, "ranked")
     sizes = sorted((r[0], r[1]) for r in ranged.groupBy("__part").count().collect())
     offsets, running = [], 0
     for part, count in sizes:

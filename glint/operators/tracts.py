@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from glint.operators.quantiles import exact_quantiles
+from glint.session import materialize
 
 # Field names of one tract record, in file order.
 TRACT_FIELDS = ["CRIM", "ZN", "INDUS", "CHAS", "NOX", "RM", "AGE", "DIS", "RAD", "TAX", "PTRATIO", "B", "LSTAT",
@@ -23,7 +24,8 @@ def segmented_prefix(df: DataFrame, key: str, order: list[str], size: str, out:
     """Adds ``out``: the sum of ``size`` over earlier rows of the same ``key`` in ``order``."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
-    ranged = df.repartitionByRange(n, key, *order).withColumn("__p", F.spark_partition_id())
+    # Range bounds are sampled anew each time a plan runs, so both uses below must read the same written rows.
+    ranged = materialize(df.repartitionByRange(n, key, *order).withColumn("__p", F.spark_partition_id()), spark, "ranged")
     part_sums = ranged.groupBy(key, "__p").agg(F.sum(size).alias("__ps"))
     carry = part_sums.select(key, "__p", F.coalesce(F.sum("__ps").over(
         Window.partitionBy(key).orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__carry"))

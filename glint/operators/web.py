@@ -95,12 +95,26 @@ def collect_sources(texts: DataFrame) -> DataFrame:
     ).withColumn("failed", F.col("usable") == 0)
 
 
-def leading_sentences(text: Column, max_chars: int = 400) -> Column:
-    """Default generator: the leading sentences of a text, up to about ``max_chars`` characters."""
-    clipped = F.substring(F.regexp_replace(text, r"\s+", " "), 1, max_chars)
-    sentences = F.regexp_extract(clipped, r"^(.*[.!?])(?:\s|$)", 1)
-    words = F.regexp_extract(clipped, r"^(.*)\s\S*$", 1)
-    return F.trim(F.when(sentences != "", sentences).when(words != "", words).otherwise(clipped))
+def key_sentences(text: Column, question: Column, count: int = 4) -> Column:
+    """Default generator: the ``count`` best sentences of the whole text, in text order.
+
+    Sentences with more words of the question come first, then those with more different words, then earlier
+    ones.
+    """
+    def word_set(value: Column) -> Column:
+        return F.array_distinct(F.split(F.lower(value), r"[^\p{L}\p{N}]+"))
+
+    def best(asked: Column) -> Column:
+        sentences = F.split(F.trim(F.regexp_replace(text, r"\s+", " ")), r"(?<=[.!?]) ")
+        ranked = F.array_sort(F.transform(sentences, lambda s, i: F.struct(
+            (-F.size(F.array_intersect(word_set(s), asked))).alias("shared"), (-F.size(word_set(s))).alias("rich"),
+            i.alias("place"), s.alias("sentence"))))
+        chosen = F.array_sort(F.transform(F.slice(ranked, 1, count), lambda r: F.struct(r["place"], r["sentence"])))
+        return F.array_join(F.transform(chosen, lambda r: r["sentence"]), " ")
+
+    # An array of one value computes the question's words once per row.
+    asked = F.array_remove(word_set(F.coalesce(question, F.lit(""))), "")
+    return F.transform(F.array(asked), best)[0]
 
 
 def run_generate(df: DataFrame, prompt_col: str, out_col: str, generate: Generate | None,
@@ -125,7 +139,7 @@ def summarize_documents(texts: DataFrame, topics: DataFrame, generate: Generate
     """One note per usable document (the map step)."""
     docs = texts.filter(F.col("error").isNull()).join(topics, "search_id")
     docs = docs.withColumn("prompt", F.format_string(NOTE_PROMPT, F.col("topic"), F.col("text")))
-    return run_generate(docs, "prompt", "note", generate, leading_sentences(F.col("text")))
+    return run_generate(docs, "prompt", "note", generate, key_sentences(F.col("text"), F.col("topic")))
 
 
 def combine_notes(notes: DataFrame, topics: DataFrame, generate: Generate | None = None) -> DataFrame:
@@ -134,5 +148,5 @@ def combine_notes(notes: DataFrame, topics: DataFrame, generate: Generate | None
         F.transform(F.array_sort(F.collect_list(F.struct("position", "note"))), lambda s: s["note"]).alias("notes"))
     joined = ordered.join(topics, "search_id").withColumn("all_notes", F.array_join("notes", "\n\n"))
     joined = joined.withColumn("prompt", F.format_string(COMBINE_PROMPT, F.col("topic"), F.col("all_notes")))
-    out = run_generate(joined, "prompt", "summary", generate, leading_sentences(F.col("all_notes"), 1200))
+    out = run_generate(joined, "prompt", "summary", generate, key_sentences(F.col("all_notes"), F.col("topic"), 8))
     return out.withColumn("summary", F.trim("summary")).select("search_id", "summary")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -118,7 +119,9 @@ def append_to_history(spark: SparkSession, summaries: DataFrame, path: str | Non
     path = path or history_log_path(spark)
     try:
         start = spark.read.parquet(path).agg(F.max("entry_id")).first()[0] or 0
-    except Exception:
+    except AnalysisException as missing:
+        if "PATH_NOT_FOUND" not in str(missing):
+            raise
         start = 0
     entry_id = F.lit(start) + F.col("search_id")
     entries = history_entries(summaries, entry_id, F.col("searched_at"))
@@ -154,8 +157,8 @@ def answer_followups(spark: SparkSession, data_dir: str, generate=None) -> DataF
     """Answer each conversation's last question from its logged summary's context and the whole dialogue.
 
     Messages: a system instruction, the context block, an acknowledgement,
-    then every turn in order.  The default answer quotes the leading
-    sentences of the context.
+    then every turn in order.  The default answer quotes the sentences of
+    the whole context that share most words with what the user asked.
     """
     msgs = chat_messages(spark, data_dir)
     conv = read_table(spark, data_dir, "followup_turns").groupBy("conv_id").agg(F.first("entry_id").alias("entry_id"))
@@ -171,9 +174,10 @@ def answer_followups(spark: SparkSession, data_dir: str, generate=None) -> DataF
         F.struct(F.lit("assistant").alias("role"), F.lit(W.ACKNOWLEDGEMENT).alias("text")))
     messages = F.concat(opening, F.col("turns"))
     prompt = F.array_join(F.transform(messages, lambda m: F.concat(m["role"], F.lit(": "), m["text"])), "\n\n")
+    asked = F.array_join(F.transform(F.filter("turns", lambda m: m["role"] == "user"), lambda m: m["text"]), " ")
     out = joined.select("conv_id", "entry_id", F.size(messages).alias("n_messages"), prompt.alias("prompt"),
-                        context.alias("context"))
-    out = W.run_generate(out, "prompt", "answer", generate, W.leading_sentences(F.col("context"), 600))
+                        context.alias("context"), asked.alias("asked"))
+    out = W.run_generate(out, "prompt", "answer", generate, W.key_sentences(F.col("context"), F.col("asked")))
     return out.select("conv_id", "entry_id", "n_messages", F.length("prompt").alias("prompt_chars"), "answer")
 
 
