@@ -62,20 +62,17 @@ def _pivot_orders(vectors: np.ndarray, pivots: np.ndarray, posted: int) -> np.nd
 def _search_block(ids, vectors, query_ids, queries, pivots, norm, posted, reranked, k):
     """The k best of one block for every query: (query, id, score) rows."""
     orders = _pivot_orders(_same_norm(vectors, norm), pivots, posted)
-    # Inverted files: the vectors posted under each pivot, with the place of the pivot in their order.
-    places = np.tile(np.arange(posted), len(ids))
-    by_pivot = np.argsort(orders.ravel(), kind="stable")
-    ends = np.cumsum(np.bincount(orders.ravel(), minlength=len(pivots)))
-    members, places = by_pivot // posted, places[by_pivot]
+    # One inverted file per pivot: how early the pivot stands in each vector's order, and 0 where it is not posted.
+    files = np.zeros((len(pivots), len(ids)), np.uint16)
+    files[orders.T, np.arange(len(ids))] = (posted - np.arange(posted, dtype=np.uint16))[:, None]
     wanted = min(len(ids), max(20 * k, int(np.ceil(reranked * len(ids)))))
     out = []
     for query_id, query, order in zip(query_ids.tolist(), queries, _pivot_orders(np.hstack([queries, np.zeros((len(queries), 1))]), pivots, posted), strict=True):
         # A pivot that both orders hold brings them closer than one that only one of them holds.
-        closeness = np.zeros(len(ids), np.int32)
+        closeness = np.zeros(len(ids), np.uint16)
         for place, pivot in enumerate(order.tolist()):
-            begin, end = ends[pivot - 1] if pivot else 0, ends[pivot]
-            closeness[members[begin:end]] += posted - np.maximum(places[begin:end], place)
-        near = np.argpartition(-closeness, wanted - 1)[:wanted] if wanted < len(ids) else np.arange(len(ids))
+            closeness += np.minimum(files[pivot], np.uint16(posted - place))
+        near = np.argpartition(closeness, len(ids) - wanted)[len(ids) - wanted:] if wanted < len(ids) else np.arange(len(ids))
         near = near[ids[near] != query_id]
         scores = vectors[near] @ query
         best = np.lexsort((ids[near], -scores))[:k]
