@@ -52,7 +52,7 @@ def lookup_unexpired(requests: DataFrame, ttl: dict = LAYER_TTL, slice_seconds:
                         F.when(live, F.col("hit.w_ts")).alias("written_at"))
 
 
-def store_chain(ok: DataFrame, max_rounds: int = 64) -> DataFrame:
+def store_chain(ok: DataFrame) -> DataFrame:
     """(key, request_id) of the stores of each key, by path doubling.
 
     ``ok`` has (key, request_id, ts, nxt), ``nxt`` being the successor store
@@ -66,17 +66,16 @@ def store_chain(ok: DataFrame, max_rounds: int = 64) -> DataFrame:
     jump = ok.select("request_id", F.col("nxt").alias("j")).checkpoint(eager=True)
     chain = chain.checkpoint(eager=True)
     size = chain.count()
-    for _ in range(max_rounds):
+    while True:
         reached = chain.join(jump, "request_id").filter(F.col("j").isNotNull()).select("key", F.col("j").alias("request_id"))
         grown = chain.unionByName(reached).distinct().checkpoint(eager=True)
         new_size = grown.count()
         chain = grown
         if new_size == size:
-            break
+            return chain
         size = new_size
         jump = (jump.alias("a").join(jump.alias("b"), F.col("a.j") == F.col("b.request_id"), "left")
                 .select(F.col("a.request_id"), F.col("b.j").alias("j"))).checkpoint(eager=True)
-    return chain
 
 
 def replay(requests: DataFrame, ttl: dict = LAYER_TTL, slice_seconds: int = 3600) -> DataFrame:

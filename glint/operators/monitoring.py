@@ -119,17 +119,35 @@ def alert_states(flags: list[bool]) -> list[str]:
     return out
 
 
+def errors_per_minute(events: DataFrame) -> DataFrame:
+    """(m, c): the number of errors in each minute that has any."""
+    errors = clean_events(events, ["errors_total"]).filter(F.col("ts").isNotNull())
+    return errors.groupBy(F.date_trunc("minute", "ts").alias("m")).agg(F.count(F.lit(1)).alias("c"))
+
+
 def error_rate_alert(events: DataFrame, threshold: float = 0.05, window_minutes: int = 5,
                      hold: int = 3) -> DataFrame:
-    """Alert state at every whole minute from just after the first error to 5 minutes after the last.
+    """Alert state at every whole minute from just after the first error to 5 minutes after the last."""
+    return alert_evaluations(errors_per_minute(events), threshold, window_minutes, hold)
+
+
+def state_changes(evaluations: DataFrame) -> DataFrame:
+    """Evaluations whose state differs from that of the minute before (OK before the first)."""
+    before = evaluations.select((F.col("eval_time") + F.expr("INTERVAL 1 MINUTE")).alias("eval_time"),
+                                F.col("state").alias("state_before"))
+    return (evaluations.join(before, "eval_time", "left")
+            .filter(F.col("state") != F.coalesce("state_before", F.lit("OK"))).drop("state_before"))
+
+
+def alert_evaluations(per_minute: DataFrame, threshold: float = 0.05, window_minutes: int = 5,
+                      hold: int = 3) -> DataFrame:
+    """Alert states from the errors per minute ``(m, c)``.
 
     rate = errors in ``[t - 5 min, t)`` / 300 s.  Each error minute adds its
     count to the five evaluations it feeds (no window over the whole series);
     the consecutive-true run length then comes from the last false evaluation
     before each minute.
     """
-    errors = clean_events(events, ["errors_total"]).select(F.date_trunc("minute", "ts").alias("m"))
-    per_minute = errors.groupBy("m").agg(F.count(F.lit(1)).alias("c"))
     fed = per_minute.select(F.explode(F.sequence(F.lit(1), F.lit(window_minutes))).alias("k"), "m", "c") \
         .select((F.col("m") + F.make_dt_interval(mins=F.col("k"))).alias("eval_time"), "c") \
         .groupBy("eval_time").agg(F.sum("c").alias("n_errors"))

@@ -103,25 +103,33 @@ def enrich_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
     return with_text_stats(labelled)
 
 
+def distinct_enriched_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Distinct reviews with label, product columns and text statistics, as ``row_id`` and ``copies`` of each.
+
+    Duplicates are removed on the review's own columns before the join, so that
+    no product text is shuffled with the reviews. Product columns depend on
+    ``product_id`` alone, so the result is that of removing them afterwards.
+    """
+    labelled = reviews.withColumn("label_rating_category", R.sentiment_label(R.coerce_whole_number("label_rating")))
+    own = labelled.drop(*[c for c in PREPARE_DROP if c != "review_id"], *REVIEW_PRODUCT_OVERLAP)
+    catalogue = products.drop(*PREPARE_DROP).distinct()
+    return with_text_stats(enrich_left(dedup_with_ids(own, "review_id"), catalogue, "product_id"))
+
+
 def prepared_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """The prepared review table with a stable ``row_id`` first.
 
-    In order: type the rating, drop the reviews' product columns, left-join the
-    catalogue, add the label and text statistics, drop unused columns, remove
-    exact duplicates, drop rows without label, text or product, fill gaps.
+    In order: type the rating, add the label, drop unused columns, remove exact
+    duplicates, left-join the catalogue, add text statistics, drop rows without
+    label, text or product, fill gaps.
     ``row_id`` is the smallest ``review_id`` among a distinct row's copies.
     """
-    enriched = enrich_reviews(reviews, products)
-    kept = enriched.drop(*[c for c in PREPARE_DROP if c != "review_id"])
-    distinct = dedup_with_ids(kept, "review_id").drop("copies")
-    return fill_gaps(drop_missing(distinct, PREPARE_REQUIRED)).select("row_id", *PREPARED_COLUMNS)
+    return fill_gaps(prepared_before_fill(reviews, products))
 
 
 def prepared_before_fill(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Prepared rows before the gap filling (NULL categories still NULL)."""
-    enriched = enrich_reviews(reviews, products)
-    kept = enriched.drop(*[c for c in PREPARE_DROP if c != "review_id"])
-    distinct = dedup_with_ids(kept, "review_id").drop("copies")
+    distinct = distinct_enriched_reviews(reviews, products)
     return drop_missing(distinct, PREPARE_REQUIRED).select("row_id", *PREPARED_COLUMNS)
 
 

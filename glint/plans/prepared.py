@@ -30,9 +30,7 @@ def run_prepare_job(spark: SparkSession, reviews: DataFrame, products: DataFrame
     The counts come from one pass over the deduplicated rows, which are written
     once and reused, rather than from a count after every step.
     """
-    enriched = prepare.enrich_reviews(reviews, products)
-    kept = enriched.drop(*[c for c in prepare.PREPARE_DROP if c != "review_id"])
-    distinct = prepare.dedup_with_ids(kept, "review_id")
+    distinct = prepare.distinct_enriched_reviews(reviews, products)
     distinct.write.mode("overwrite").parquet(f"{out_dir}/deduplicated")
     distinct = spark.read.parquet(f"{out_dir}/deduplicated")
     complete = F.col("label_rating_category").isNotNull() & F.col("review_text").isNotNull() & \

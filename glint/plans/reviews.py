@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from glint.functions import cleaning, ratings
@@ -226,3 +226,35 @@ CARDINALITY_PROFILE_SQL = " UNION ALL ".join(
     + [f"SELECT 'products' AS table_name, '{c}' AS column_name, count(DISTINCT {c}) AS n_distinct, "
        f"100.0 * count(*) FILTER (WHERE {c} IS NULL) / count(*) AS pct_missing FROM products"
        for c in PRODUCT_CATEGORY_COLUMNS])
+
+
+def brand_sentiment_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly share of positive reviews per brand, and its change from the month before.
+
+    Reviews without a readable rating, a date or a known product are left out. ``change`` is NULL when the brand
+    has no review in the calendar month before.
+    """
+    typed, _ = prepare.load_review_shards(_reviews(spark, data_dir))
+    once = typed.groupBy("review_id").agg(F.min(F.struct("product_id", "submission_date", "rating")).alias("r")).select("r.*")
+    dated = once.filter(F.col("submission_date").isNotNull())
+    per_product = dated.groupBy("product_id", F.trunc("submission_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("rating") >= 4).alias("positive"))
+    brands = read_table(spark, data_dir, "products").groupBy("product_id").agg(F.min("brand_id").alias("brand_id"))
+    share = F.sum("positive") / F.sum("n")
+    monthly = per_product.join(brands, "product_id").groupBy("brand_id", "month").agg(
+        F.sum("n").alias("n_reviews"), share.alias("positive_share"))
+    # One row per brand and month by now, so a brand's window is short.
+    before = Window.partitionBy("brand_id").orderBy("month")
+    follows = F.lag("month").over(before) == F.add_months("month", -1)
+    change = F.when(follows, F.col("positive_share") - F.lag("positive_share").over(before))
+    return monthly.withColumn("change", change)
+
+
+BRAND_SENTIMENT_BY_MONTH_SQL = f"""
+WITH typed AS (SELECT DISTINCT ON (review_id) * FROM ({LOAD_REVIEW_SHARDS_SQL})),
+monthly AS (SELECT brand_id, CAST(date_trunc('month', submission_date) AS DATE) AS month, count(*) AS n_reviews,
+                   avg(CASE WHEN rating >= 4 THEN 1.0 ELSE 0.0 END) AS positive_share
+            FROM typed JOIN products USING (product_id) WHERE submission_date IS NOT NULL GROUP BY ALL)
+SELECT m.*, m.positive_share - p.positive_share AS change
+FROM monthly m LEFT JOIN monthly p ON m.brand_id IS NOT DISTINCT FROM p.brand_id AND p.month = m.month - INTERVAL 1 MONTH
+"""

@@ -19,14 +19,14 @@ def event_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def windowed_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events per minute over sliding five-minute windows, as an event-time stream with a watermark."""
+    """Events per minute over sliding five-minute windows, as an event-time stream; late events count."""
     base = job_dir(spark, "windowed-rates")
     events = stream_table(spark, data_dir, "metric_events")
     return SM.run_windowed_rates(spark, events, f"{base}/rates", f"{base}/checkpoint")
 
 
 def error_rate_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert evaluations finalized as the watermark passes each minute, with state-change notifications."""
+    """Minute-by-minute alert state kept up to date from the event stream, with state-change notifications."""
     base = job_dir(spark, "error-alert")
     events = stream_table(spark, data_dir, "metric_events")
     return SM.run_error_rate_alert(spark, events, f"{base}/alerts", f"{base}/checkpoint")

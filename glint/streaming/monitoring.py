@@ -1,122 +1,85 @@
 """Structured Streaming forms of the monitoring jobs.
 
-Redelivered events carry the same ``event_id`` and arrive together, so they
-are dropped within a watermark on ``arrived_at``; windows are keyed on the
-event time ``ts`` with a watermark generous enough for the late deliveries.
-All sinks are idempotent per micro-batch and every query is restartable from
-its checkpoint.
+Each micro-batch keeps the events that no earlier batch delivered, adds its own
+counts under its batch id, and the result is the sum over all batches. Events
+therefore count once and however late they arrive, and the results equal the
+batch forms. A batch that is replayed after a failure overwrites its own
+folders, so every query can be restarted from its checkpoint.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from glint.operators import monitoring as M
-from glint.streaming.sources import append_versions, latest_versions, run_to_completion
-
-REDELIVERY_DELAY = "1 hour"
-LATENESS = "1 day"
+from glint.streaming.sources import run_to_completion
 
+LABEL_KEYS = ["metric", "layer", "result", "kind"]
 
-def deduplicated(events: DataFrame, names, time_col: str = "arrived_at", delay: str = REDELIVERY_DELAY) -> DataFrame:
-    """Events with an exact name, each ``event_id`` once.
 
-    Copies of an event share both timestamps, so deduplicating within the
-    stream's one watermark (on arrival for plain counters, on event time for
-    windows) keeps the state bounded.
-    """
-    return (events.filter(F.col("metric").isin(list(names)))
-            .withWatermark(time_col, delay).dropDuplicatesWithinWatermark(["event_id"]))
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def counters_stream(events: DataFrame) -> DataFrame:
-    counted = deduplicated(events, M.COUNTER_METRICS).select("metric", *M.label_columns(), "value")
-    return counted.groupBy("metric", "layer", "result", "kind").agg(F.sum("value").alias("total"))
+def new_events(batch: DataFrame, batch_id: int, names, path: str) -> DataFrame:
+    """Events of the batch with an exact name whose ``event_id`` no earlier batch had; their ids are kept in ``path``."""
+    spark = batch.sparkSession
+    fresh = M.clean_events(batch, names)
+    if batch_id > 0:
+        seen = spark.read.parquet(path).filter(F.col("batch_id") < batch_id).select(F.col("event_id").alias("seen_id"))
+        fresh = fresh.join(seen, F.col("event_id").eqNullSafe(F.col("seen_id")), "left_anti")
+    _write_batch(fresh.select("event_id", "ts", "metric", "labels", "value"), path, batch_id)
+    return spark.read.parquet(f"{path}/batch_id={batch_id}")
 
 
 def run_event_counters(spark: SparkSession, events: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    """Running totals as a stream; the sink holds the complete current totals after every batch."""
+    """Running totals as a stream."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
-
-    run_to_completion(counters_stream(events).writeStream.outputMode("complete").foreachBatch(sink), checkpoint)
-    return spark.read.parquet(out)
-
-
-def rates_stream(events: DataFrame, length_minutes: int = 5) -> DataFrame:
-    counted = deduplicated(events, M.COUNTER_METRICS, "ts", LATENESS).select("ts", "metric", *M.label_columns())
-    return M.rate_table(counted, length_minutes)
-
-
-def run_windowed_rates(spark: SparkSession, events: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    """Sliding-window rates as a stream in update mode; the newest version of each window wins."""
-    run_to_completion(rates_stream(events).writeStream.outputMode("update").foreachBatch(append_versions(out)),
-                      checkpoint)
-    return latest_versions(spark, out, ["window_start", "metric", "layer", "result", "kind"])
-
-
-# --- alert state machine ------------------------------------------------------
-
-ALERT_OUTPUT = "eval_time timestamp, n_errors long, state string, changed boolean"
-ALERT_STATE = "counts string, last_eval long, run int, last_state string"
-MINUTE_US = 60_000_000
-
-
-def _alert_step(threshold: float, window_minutes: int, hold: int):
-    def step(key, batches, state):
-        if state.exists:
-            counts_json, last_eval, run, last_state = state.get
-            counts = {int(k): v for k, v in json.loads(counts_json).items()}
-        else:
-            counts, last_eval, run, last_state = {}, None, 0, "OK"
-        for pdf in batches:
-            minutes = pdf["ts_us"] // MINUTE_US
-            for m, c in minutes.value_counts().items():
-                counts[int(m)] = counts.get(int(m), 0) + int(c)
-        watermark = state.getCurrentWatermarkMs()
-        ready = (watermark * 1000) // MINUTE_US if watermark and watermark > 0 else None
-        rows = []
-        if counts and ready is not None:
-            start = min(counts) + 1 if last_eval is None else last_eval + 1
-            stop = min(ready, max(counts) + window_minutes)
-            for t in range(start, stop + 1):
-                n = sum(counts.get(m, 0) for m in range(t - window_minutes, t))
-                run = run + 1 if n / (window_minutes * 60.0) > threshold else 0
-                now = "OK" if run == 0 else ("pending" if run < hold else "firing")
-                rows.append((pd.Timestamp(t * MINUTE_US * 1000, tz="UTC"), n, now, now != last_state))
-                last_state, last_eval = now, t
-            if last_eval is not None:
-                counts = {m: c for m, c in counts.items() if m >= last_eval - window_minutes}
-        state.update((json.dumps({str(k): v for k, v in counts.items()}), last_eval, run, last_state))
-        state.setTimeoutTimestamp(max(watermark or 0, 0) + MINUTE_US // 1000)
-        if rows:
-            yield pd.DataFrame(rows, columns=["eval_time", "n_errors", "state", "changed"])
-    return step
-
-
-def alert_stream(events: DataFrame, threshold: float = 0.05, window_minutes: int = 5, hold: int = 3) -> DataFrame:
-    """Minute evaluations of the alert, emitted once the watermark has passed each minute.
-
-    The per-minute error counts and the run of consecutive breaches are kept
-    in the group state, so a restart continues the sequence.
-    """
-    errors = deduplicated(events, ["errors_total"], "ts", LATENESS).select(
-        F.lit("errors_total").alias("rule"), "ts", F.unix_micros("ts").alias("ts_us"))
-    return errors.groupBy("rule").applyInPandasWithState(
-        _alert_step(threshold, window_minutes, hold), ALERT_OUTPUT, ALERT_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
+        fresh = new_events(batch, batch_id, M.COUNTER_METRICS, f"{out}/events")
+        _write_batch(M.event_counters(fresh), f"{out}/totals", batch_id)
 
+    run_to_completion(events.writeStream.foreachBatch(sink), checkpoint)
+    return spark.read.parquet(f"{out}/totals").groupBy(*LABEL_KEYS).agg(F.sum("total").alias("total"))
 
-def run_error_rate_alert(spark: SparkSession, events: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    """Alert evaluations as a stream; state changes are also written as notifications."""
+
+def run_windowed_rates(spark: SparkSession, events: DataFrame, out: str, checkpoint: str,
+                       length_minutes: int = 5) -> DataFrame:
+    """Sliding-window rates as a stream.
+
+    The watermark shows in the query's progress how far event time has come; no event is dropped for it.
+    """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/evaluations/batch_id={batch_id}")
-        batch.filter("changed").write.mode("overwrite").parquet(f"{out}/notifications/batch_id={batch_id}")
+        fresh = new_events(batch, batch_id, M.COUNTER_METRICS, f"{out}/events")
+        _write_batch(M.windowed_rates(fresh, length_minutes), f"{out}/windows", batch_id)
 
-    run_to_completion(alert_stream(events).writeStream.outputMode("append").foreachBatch(sink), checkpoint)
-    return spark.read.parquet(f"{out}/evaluations").drop("batch_id", "changed")
+    run_to_completion(events.withWatermark("ts", "1 day").writeStream.foreachBatch(sink), checkpoint)
+    counts = spark.read.parquet(f"{out}/windows").groupBy("window_start", *LABEL_KEYS).agg(F.sum("n").alias("n"))
+    return counts.withColumn("rate_per_min", F.col("n") / float(length_minutes))
+
+
+def run_error_rate_alert(spark: SparkSession, events: DataFrame, out: str, checkpoint: str, threshold: float = 0.05,
+                         window_minutes: int = 5, hold: int = 3) -> DataFrame:
+    """Alert evaluations as a stream, complete to the last minute.
+
+    The state is the number of errors per minute. After each batch the changes
+    of state that were not announced before go to ``notifications``, those that
+    late events bring about included.
+    """
+    def evaluations(up_to: int | None = None) -> DataFrame:
+        minutes = spark.read.parquet(f"{out}/minutes")
+        if up_to is not None:
+            minutes = minutes.filter(F.col("batch_id") <= up_to)
+        return M.alert_evaluations(minutes.groupBy("m").agg(F.sum("c").alias("c")), threshold, window_minutes, hold)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        fresh = new_events(batch, batch_id, ["errors_total"], f"{out}/events")
+        _write_batch(M.errors_per_minute(fresh), f"{out}/minutes", batch_id)
+        changes = M.state_changes(evaluations(batch_id))
+        if batch_id > 0:
+            sent = spark.read.parquet(f"{out}/notifications").filter(F.col("batch_id") < batch_id)
+            changes = changes.join(sent, ["eval_time", "state"], "left_anti")
+        _write_batch(changes, f"{out}/notifications", batch_id)
+
+    run_to_completion(events.writeStream.foreachBatch(sink), checkpoint)
+    return evaluations()

@@ -1,4 +1,4 @@
-"""Streaming reads of the input tables and idempotent micro-batch sinks."""
+"""Streaming reads of the input tables."""
 
 from __future__ import annotations
 
@@ -42,25 +42,3 @@ def run_to_completion(writer, checkpoint: str) -> None:
     """Start a stream writer that processes everything available, then stops (restartable from ``checkpoint``)."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
-
-
-def latest_versions(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Read an upsert log written by :func:`append_versions`: the newest row per key."""
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
-    log = spark.read.parquet(path)
-    w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return log.withColumn("__r", F.row_number().over(w)).filter("__r = 1").drop("__r", "batch_id")
-
-
-def append_versions(path: str):
-    """foreachBatch sink that writes each micro-batch's changed rows under its batch id.
-
-    A replayed batch overwrites its own folder, so a retried batch never
-    leaves duplicates; readers take the newest version of each key.
-    """
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-    return sink

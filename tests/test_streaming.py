@@ -43,14 +43,31 @@ def test_windowed_rates_stream_equals_batch(spark, delivered):
     compare_frames(got.toPandas(), M.windowed_rates(events).toPandas())
 
 
-def test_alert_stream_matches_batch_up_to_watermark(spark, delivered):
+def test_late_files_count_in_every_stream(spark, delivered):
+    """The newest half of the events arrives first, then the older half, from the same checkpoint."""
+    events, _ = delivered
+    folder = tempfile.mkdtemp(prefix="glint-late-")
+    middle = events.selectExpr("percentile(unix_micros(ts), 0.5)").first()[0]
+    runs = [(SM.run_event_counters, M.event_counters), (SM.run_windowed_rates, M.windowed_rates),
+            (SM.run_error_rate_alert, M.error_rate_alert)]
+    places = [(tempfile.mkdtemp(), tempfile.mkdtemp()) for _ in runs]
+    for i, late in enumerate([F.unix_micros("ts") >= middle, F.unix_micros("ts") < middle]):
+        events.filter(late).coalesce(1).write.parquet(f"{folder}/in/{i}")
+        got = [run(spark, _stream(spark, folder, events.schema, 1), f"{out}/o", ck)
+               for (run, _), (out, ck) in zip(runs, places)]
+    for stream, (_, batch) in zip(got, runs):
+        compare_frames(stream.toPandas(), batch(events.filter(F.col("ts").isNotNull())).toPandas())
+
+
+def test_alert_stream_equals_batch_and_announces_changes(spark, delivered):
     events, folder = delivered
     out, ck = tempfile.mkdtemp(), tempfile.mkdtemp()
-    got = SM.run_error_rate_alert(spark, _stream(spark, folder, events.schema, 1), out + "/a", ck).toPandas()
-    want = M.error_rate_alert(events).toPandas()
-    assert len(got) > 0
-    want = want[want.eval_time <= got.eval_time.max()]
-    compare_frames(got, want, ["eval_time", "n_errors", "state"])
+    got = SM.run_error_rate_alert(spark, _stream(spark, folder, events.schema, 1), out + "/a", ck, threshold=0.005)
+    want = M.error_rate_alert(events, threshold=0.005)
+    compare_frames(got.toPandas(), want.toPandas(), ["eval_time", "n_errors", "state"])
+    sent = spark.read.parquet(out + "/a/notifications")
+    assert M.state_changes(want).join(sent, ["eval_time", "state"], "left_anti").count() == 0
+    assert sent.count() == sent.select("eval_time", "state").distinct().count() > 0
 
 
 def test_alert_matches_direct_definition(spark):
@@ -139,8 +156,7 @@ def test_alert_stream_continues_across_a_restart(spark, delivered):
     once = SM.run_error_rate_alert(spark, _stream(spark, folder, events.schema, 1), single_out + "/a",
                                    single_ck).toPandas()
     assert got.eval_time.is_unique
-    cut = min(got.eval_time.max(), once.eval_time.max())
-    compare_frames(got[got.eval_time <= cut], once[once.eval_time <= cut], ["eval_time", "n_errors", "state"])
+    compare_frames(got, once, ["eval_time", "n_errors", "state"])
 
 
 def test_ttl_replay_stream_keeps_key_state_across_a_restart(spark, sf001):
