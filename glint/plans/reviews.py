@@ -253,7 +253,7 @@ def brand_sentiment_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 BRAND_SENTIMENT_BY_MONTH_SQL = f"""
 WITH typed AS (SELECT DISTINCT ON (review_id) * FROM ({LOAD_REVIEW_SHARDS_SQL})),
 monthly AS (SELECT brand_id, CAST(date_trunc('month', submission_date) AS DATE) AS month, count(*) AS n_reviews,
-                   avg(CASE WHEN rating >= 4 THEN 1.0 ELSE 0.0 END) AS positive_share
+                   avg(CASE WHEN typed.rating >= 4 THEN 1.0 ELSE 0.0 END) AS positive_share
             FROM typed JOIN products USING (product_id) WHERE submission_date IS NOT NULL GROUP BY ALL)
 SELECT m.*, m.positive_share - p.positive_share AS change
 FROM monthly m LEFT JOIN monthly p ON m.brand_id IS NOT DISTINCT FROM p.brand_id AND p.month = m.month - INTERVAL 1 MONTH

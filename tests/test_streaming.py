@@ -62,7 +62,7 @@ def test_late_files_count_in_every_stream(spark, delivered):
 def test_alert_stream_equals_batch_and_announces_changes(spark, delivered):
     events, folder = delivered
     out, ck = tempfile.mkdtemp(), tempfile.mkdtemp()
-    got = SM.run_error_rate_alert(spark, _stream(spark, folder, events.schema, 1), out + "/a", ck, threshold=0.005)
+    got = SM.run_error_rate_alert(spark, _stream(spark, folder, events.schema, 3), out + "/a", ck, threshold=0.005)
     want = M.error_rate_alert(events, threshold=0.005)
     compare_frames(got.toPandas(), want.toPandas(), ["eval_time", "n_errors", "state"])
     sent = spark.read.parquet(out + "/a/notifications")
@@ -148,12 +148,12 @@ def test_alert_stream_continues_across_a_restart(spark, delivered):
     out, ck = tempfile.mkdtemp(), tempfile.mkdtemp()
     for i in (1, 2, 3):
         shutil.copytree(f"{folder}/in/{i}", f"{staged}/in/{i}")
-    SM.run_error_rate_alert(spark, _stream(spark, staged, events.schema, 1), out + "/a", ck)
+    SM.run_error_rate_alert(spark, _stream(spark, staged, events.schema, 3), out + "/a", ck)
     for i in (4, 5, 6):
         shutil.copytree(f"{folder}/in/{i}", f"{staged}/in/{i}")
-    got = SM.run_error_rate_alert(spark, _stream(spark, staged, events.schema, 1), out + "/a", ck).toPandas()
+    got = SM.run_error_rate_alert(spark, _stream(spark, staged, events.schema, 3), out + "/a", ck).toPandas()
     single_out, single_ck = tempfile.mkdtemp(), tempfile.mkdtemp()
-    once = SM.run_error_rate_alert(spark, _stream(spark, folder, events.schema, 1), single_out + "/a",
+    once = SM.run_error_rate_alert(spark, _stream(spark, folder, events.schema, 3), single_out + "/a",
                                    single_ck).toPandas()
     assert got.eval_time.is_unique
     compare_frames(got, once, ["eval_time", "n_errors", "state"])
