@@ -19,10 +19,11 @@ from glint.sources.tables import read_table
 
 WHITE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
-# A document fails a rule above: the group's upper quantile plus this many spreads between its middle and
-# upper quantile, and never below the rule's floor, so that uniformly clean groups do not reject their best.
-QUANTILES = (0.5, 0.75)
-SPREADS = 6.0
+# A document fails a rule above: the group's median plus this many spreads, and never less than the rule's floor
+# above the median, so that uniform groups do not reject their best. The spread is the distance from the median to
+# the nearer quartile. Junk fills one side of the median at most, so it cannot widen the limit of its own group.
+QUANTILES = (0.25, 0.5, 0.75)
+SPREADS = 10.0
 FLOORS = {"symbols": 0.08, "repeats": 0.45, "copied_lines": 0.6}
 # Groups with fewer documents use the limits of the next wider group.
 MIN_GROUP = 200
@@ -114,8 +115,9 @@ def adaptive_limits(measured: DataFrame, group_cols: list[str], min_group: int =
     def limits(level: DataFrame, depth: int) -> DataFrame:
         out = []
         for name in names:
-            middle, upper = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in QUANTILES)
-            out.append(F.greatest(upper + SPREADS * (upper - middle), F.lit(FLOORS[name])).alias(f"{name}{depth}"))
+            lower, middle, upper = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in QUANTILES)
+            spread = F.least(middle - lower, upper - middle)
+            out.append((middle + F.greatest(SPREADS * spread, F.lit(FLOORS[name]))).alias(f"{name}{depth}"))
         return level.select(*groups[:depth], F.col("n").alias(f"n{depth}"), *out)
 
     table = limits(finest, len(groups))

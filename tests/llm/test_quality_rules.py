@@ -38,6 +38,18 @@ def test_limits_adapt_to_the_group(spark):
     assert kept == {r[0] for r in rows} - {5000, 5002}
 
 
+def test_junk_does_not_widen_its_own_limit(spark):
+    # The junk is made up for the test: about a quarter of its characters are symbols.
+    rows = []
+    for source, junk in (("third", 90), ("half", 135)):
+        for i in range(300):
+            mark = "#" if i < junk else ""
+            text = " ".join(f"w{k}{mark}" for k in range(80)) + " &" * (i % 4) + f" {i}"
+            rows.append((len(rows), text, "en", source))
+    kept = {r[0] for r in judge(measure(spark.createDataFrame(rows, SCHEMA))).where("kept").select("doc.doc_id").collect()}
+    assert kept == {r[0] for r in rows if "#" not in r[1]}
+
+
 def test_columns_stay_and_empty_table(spark):
     df = spark.createDataFrame([(1, " ".join(map(str, range(60))), "en", "s")], SCHEMA).withColumn("m", F.lit(1)).withColumn("g0", F.lit(2))
     assert keep_good_documents(df).collect() == df.collect()
