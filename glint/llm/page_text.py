@@ -1,9 +1,10 @@
 """Main text of web pages by the distribution of text over lines.
 
 Markup is stripped so that every block element becomes a line, and elements that never hold an article (menus,
-footers, forms, adverts and the like) become empty lines. The text length summed over a sliding window of lines
-surges where an article begins and dives where it ends; the lines between are the text. Where the page marks its
-article, the marked lines alone have a length.
+footers, forms, adverts and the like) are left out. They leave no gap, since they also stand inside articles. The
+text length summed over a sliding window of lines dives where a run of text ends; the runs in which it surges are
+the text, with their short first and last lines. Where the page marks its article, the marked lines alone have a
+length.
 """
 
 from __future__ import annotations
@@ -50,12 +51,11 @@ def _is_boilerplate(name: str, attributes: str, in_article: bool) -> bool:
 
 
 def page_lines(html: str) -> list[tuple[str, int, bool]]:
-    """(text, characters inside links, inside a marked article) per line; a removed element leaves empty lines."""
+    """(text, characters inside links, inside a marked article) per line, without the removed elements."""
     lines: list[tuple[str, int, bool]] = []
     parts: list[str] = []
     linked, in_link, article = 0, False, 0
     skip, depth = "", 0  # the open element that is being left out, and how deep it is nested in itself
-    gap = [("", 0, False)] * WINDOW
     at = 0
 
     def add(text: str) -> None:
@@ -100,7 +100,6 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
                 continue
             if name not in _RAW or name in ("head", "title"):
                 end_line()
-                lines += gap
             skip, depth = name, 1
         elif name in _BLOCKS:
             end_line()
@@ -122,15 +121,15 @@ def main_text(html: str | None) -> str:
         return ""
     windows = np.convolve(lengths, np.ones(WINDOW, int))[WINDOW - 1:]
     surge = 1 if marked else min(SURGE, int(windows.max()))
-    kept, open_text = [], False
+    kept, run, surged = [], [], False
     for i, (text, _, _) in enumerate(lines):
-        if not open_text:
-            open_text = bool(lengths[i]) and windows[i] >= surge
+        if lengths[i]:
+            run.append(text)
+            surged = surged or windows[i] >= surge
         elif not windows[i]:
-            open_text = False
-        if open_text and lengths[i]:
-            kept.append(text)
-    return "\n\n".join(kept)
+            kept += run if surged else []
+            run, surged = [], False
+    return "\n\n".join(kept + (run if surged else []))
 
 
 def extract_texts(pages: DataFrame, html_col: str = "html", columns: list[str] | None = None) -> DataFrame:

@@ -22,6 +22,13 @@ def test_page_without_marks():
     assert main_text(page) == "\n\n".join(["Head", BODY, "End."])
 
 
+def test_removed_elements_do_not_end_the_text():
+    advert, links = "<div class=ad>Buy now</div>", "<p><a href=1>More</a></p>" * 3
+    page = f"""<body><h1>Head</h1>{advert}<p>By Jo</p><p>May</p><p>Hills</p><p>{BODY}</p><aside>Also</aside><form>Mail</form><p>End.</p>
+    {links}<p>Imprint</p></body>"""
+    assert main_text(page) == "\n\n".join(["Head", "By Jo", "May", "Hills", BODY, "End."])
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "plain words"), (4, "<article>" + "<p>x y</p>" * 30_000), (5, "<script>never closed <p>a"), (5, "<p")]
     pages = spark.createDataFrame(rows, "page long, html string").withColumn("text", F.lit(0))
