@@ -10,6 +10,7 @@ length.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import numpy as np
@@ -27,10 +28,18 @@ SURGE = 80
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.DOTALL)
 # Their content is text or code that is not shown as part of the page.
 _RAW = frozenset("script style noscript template iframe object svg math canvas textarea select title head audio video".split())
+# Of these, the ones in which tags do not count until the end tag.
+_UNPARSED = frozenset("script style noscript template iframe textarea title".split())
 _BOILERPLATE = frozenset("nav footer aside form dialog menu button fieldset".split())
 _BLOCKS = frozenset("""address article aside blockquote body caption center dd details div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol p pre section summary table tbody td tfoot th
 thead tr ul""".split())
+# Elements whose end tag may be omitted, with the start tags that end them.
+_CELLS, _ROWS = frozenset(("td", "th")), frozenset("tr tbody thead tfoot".split())
+_ENDED_BY = {"p": _BLOCKS | {"dialog", "menu"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": _CELLS | _ROWS,
+             "th": _CELLS | _ROWS, "tr": _ROWS, "tbody": _ROWS - {"tr"}, "thead": _ROWS - {"tr"}, "tfoot": _ROWS - {"tr"}}
+# Elements that hold such elements; those inside them do not end one outside.
+_HOLDERS = frozenset("ul ol menu dl table".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Words in an element's class, id or role that mark it as boilerplate.
 _MARKED = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|side-?bar|menu|nav|navbar|navigation|
@@ -56,6 +65,8 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
     parts: list[str] = []
     linked, in_link, article = 0, False, 0
     skip, depth = "", 0  # the open element that is being left out, and how deep it is nested in itself
+    inside: Counter[str] = Counter()  # open blocks in it, if its end tag may be omitted
+    outer = ("", 0)  # the same element while a script or the like in it is passed over
     at = 0
 
     def add(text: str) -> None:
@@ -82,13 +93,27 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
         if skip:
             if skip in _RAW:
                 depth -= closes and name == skip
+                if not depth and outer[0]:
+                    (skip, depth), outer = outer, ("", 0)
+            elif skip in _ENDED_BY:
+                if depth == 1 and (name == skip if closes else name in _ENDED_BY[skip]):
+                    depth = 0
+                elif attributes.endswith("/") or name in _VOID:
+                    pass
+                elif name in _UNPARSED and not closes:
+                    outer, skip, depth = (skip, depth), name, 1
+                elif name in _HOLDERS:
+                    depth += -1 if closes else 1  # at 0 its parent has ended
+                elif depth == 1 and name in _BLOCKS and name != "p":
+                    inside[name] += -1 if closes else 1
+                    depth = int(inside[name] >= 0)
             elif name == skip and not attributes.endswith("/"):
                 depth += -1 if closes else 1
             elif not closes and name in ("article", "main") and not _is_boilerplate(name, attributes, True) and skip in ("nav", "header"):
                 depth = 0  # the element was never closed
             if depth > 0:
                 continue
-            skip, ended = "", name == skip
+            skip, ended = "", closes and name == skip
             if ended:
                 continue
         if name == "br":
@@ -101,6 +126,7 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
             if name not in _RAW or name in ("head", "title"):
                 end_line()
             skip, depth = name, 1
+            inside.clear()
         elif name in _BLOCKS:
             end_line()
             if name in ("article", "main"):

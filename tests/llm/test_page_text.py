@@ -29,6 +29,19 @@ def test_removed_elements_do_not_end_the_text():
     assert main_text(page) == "\n\n".join(["Head", "By Jo", "May", "Hills", BODY, "End."])
 
 
+def test_removed_elements_without_end_tag():
+    def text(html):
+        return main_text(f"<main><article>{html}</article><p>After</p></main>").split("\n\n")
+
+    assert text("<p>One</p><p class=notice>Notice <b>x</b><p>Two</p><p>Three</p>") == ["One", "Two", "Three", "After"]
+    assert text("<div><p class=notice>Notice</div>Two") == ["Two", "After"]
+    assert text("<p class=ad>Ad<script>w('<div>x</div>')</script> more<h2>Two</h2>") == ["Two", "After"]
+    assert text("<p class=ad>Ad</p>Two<p class=ad>Ad") == ["Two", "After"]
+    assert text("<ul><li>One<li class=ad>Ad <div>x</div><p>y</p><ul><li>in<li>in</ul> z<li>Two</ul>Three") == ["One", "Two", "Three", "After"]
+    assert text("<ul><li>One<li class=ad>Ad</ul>Two<ol><li class=ad>Ad<ol><li>in</li></ol></li><li>Three</li></ol>") == ["One", "Two", "Three", "After"]
+    assert text("<table><tr><td class=ad>Ad<td>One<tr class=ad><td>Ad<td>Ad<tr><td>Two</table>") == ["One", "Two", "After"]
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "plain words"), (4, "<article>" + "<p>x y</p>" * 30_000), (5, "<script>never closed <p>a"), (5, "<p")]
     pages = spark.createDataFrame(rows, "page long, html string").withColumn("text", F.lit(0))
