@@ -29,7 +29,7 @@ BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 SENT_PAIRS = 4_000_000
 # Texts in which a space stands beside other white space, or at an end, are one piece.
 _WHOLE = r"^ | $|[\s\v\x{1c}-\x{1f}\x{85}\p{Z}] | [\s\v\x{1c}-\x{1f}\x{85}\p{Z}]"
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 2 << 20
 _ROWS = 500  # rows of a result batch
 _ID_SPACE = 1 << 32
 
