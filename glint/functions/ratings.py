@@ -14,11 +14,12 @@ def coerce_whole_number(c) -> Column:
     """Trimmed text read as a number, kept only when it is a whole number.
 
     ``'4.0'`` gives 4 and ``' 5'`` gives 5; text, empty strings, fractions and
-    NaN give NULL.  Parsing goes through double because ``try_cast('4.0' AS
-    int)`` is NULL.
+    NaN give NULL, and so do type suffixes as in ``'4d'``.  Parsing goes through
+    double because ``try_cast('4.0' AS int)`` is NULL.
     """
-    number = F.trim(_col(c)).try_cast("double")
-    whole = (~F.isnan(number)) & (number == F.floor(number))
+    text = F.trim(_col(c).cast("string"))
+    number = text.try_cast("double")
+    whole = (~F.isnan(number)) & (number == F.floor(number)) & ~text.rlike("[dDfF]$")
     return F.when(whole, number.try_cast("int"))
 
 

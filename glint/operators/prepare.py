@@ -133,6 +133,14 @@ def prepared_before_fill(reviews: DataFrame, products: DataFrame) -> DataFrame:
     return drop_missing(distinct, PREPARE_REQUIRED).select("row_id", *PREPARED_COLUMNS)
 
 
+def unrated_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Reviews with text and product but without a readable rating, once per ``review_id``, enriched like prepared ones."""
+    unrated = reviews.filter(R.star_rating("label_rating").isNull() & F.col("review_text").isNotNull() & F.col("product_id").isNotNull())
+    own = unrated.dropDuplicates(["review_id"]).drop(*[c for c in PREPARE_DROP if c != "review_id"])
+    catalogue = products.drop(*PREPARE_DROP).distinct()
+    return fill_gaps(with_text_stats(enrich_left(own, catalogue, "product_id", overlap=REVIEW_PRODUCT_OVERLAP)))
+
+
 TYPED_REVIEW_COLUMNS = ["review_id", "source_file", "author_id", "rating", "submission_date", "review_text",
                         "review_title", "product_id", "total_feedback_count", "helpfulness"]
 
