@@ -25,7 +25,8 @@ WINDOW = 3
 # Characters in a window that count as a surge on pages that do not mark their article.
 SURGE = 80
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.DOTALL)
+# A tag that is never closed ends where the next one begins, so no text is searched twice.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']|"[^"]*"|'[^']*')*+)(?:>|(?=<)|\Z)|<[!?][^<>]*+>""", re.DOTALL)
 # Their content is text or code that is not shown as part of the page.
 _RAW = frozenset("script style noscript template iframe object svg math canvas textarea select title head audio video".split())
 # Of these, the ones in which tags do not count until the end tag.
@@ -41,13 +42,22 @@ _ENDED_BY = {"p": _BLOCKS | {"dialog", "menu"}, "li": {"li"}, "dt": {"dt", "dd"}
 # Elements that hold such elements; those inside them do not end one outside.
 _HOLDERS = frozenset("ul ol menu dl table".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Words in an element's class, id or role that mark it as boilerplate.
-_MARKED = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|side-?bar|menu|nav|navbar|navigation|
-breadcrumbs?|footer|masthead|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|subscribe|signup|login|search|
-comments?|disqus|replies|respond|related|recommended|share|sharing|social|toolbar|pagination|pager|widget|complementary|
-contentinfo)(?:$|[\s_-])""", re.IGNORECASE | re.VERBOSE)
-_NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.IGNORECASE)
+# An element is boilerplate if a name in its class, id or role is made of the first words, or of them and the second
+# ones: "site-footer", but not "has-sidebar", "comments-open" or "related-work".
+_MARKS = frozenset("""ad ads advert adverts advertisement advertising adsense sponsor sponsored sponsors promo promotion banner sidebar
+menu nav navbar navigation breadcrumb breadcrumbs footer masthead cookie cookies consent gdpr notice notices alert popup modal overlay
+newsletter subscribe signup login search comment comments disqus replies respond related recommended share sharing social toolbar
+pagination pager widget widgets complementary contentinfo""".split())
+_BESIDE_MARKS = frozenset("""site page main top bottom left right primary secondary global sub side bar box block area section wrapper container
+inner outer list item items link links button buttons post posts article articles stories form group row column unit slot text""".split())
+_ATTRIBUTE = re.compile(r"""([^\s=/"'<>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'<>]+))?""")
+_ARTICLE = re.compile(r"<(?:article|main)\b", re.IGNORECASE)
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+
+
+def _is_mark(name: str) -> bool:
+    parts = [p.rstrip("0123456789") for p in re.split("[-_]+", name.lower().replace("side-bar", "sidebar"))]
+    return any(p in _MARKS for p in parts) and all(not p or p in _MARKS or p in _BESIDE_MARKS for p in parts)
 
 
 def _is_boilerplate(name: str, attributes: str, in_article: bool) -> bool:
@@ -55,8 +65,11 @@ def _is_boilerplate(name: str, attributes: str, in_article: bool) -> bool:
         return True
     if not attributes or name in ("html", "body", "main"):
         return False
-    return bool(_HIDDEN.search(attributes)
-                or any(_MARKED.search(m.group(1).strip("\"'")) for m in _NAMES.finditer(attributes)))
+    for match in _ATTRIBUTE.finditer(attributes):
+        key, value = match.group(1).lower(), (match.group(2) or "").strip("\"'")
+        if key == "hidden" or (key == "style" and _NOT_SHOWN.search(value)) or (key in ("class", "id", "role") and any(map(_is_mark, value.split()))):
+            return True
+    return False
 
 
 def page_lines(html: str) -> list[tuple[str, int, bool]]:
@@ -68,6 +81,8 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
     inside: Counter[str] = Counter()  # open blocks in it, if its end tag may be omitted
     outer = ("", 0)  # the same element while a script or the like in it is passed over
     at = 0
+    # A page's only article is never part of what is left out.
+    single = len(_ARTICLE.findall(html)) == 1
 
     def add(text: str) -> None:
         nonlocal linked
@@ -109,8 +124,8 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
                     depth = int(inside[name] >= 0)
             elif name == skip and not attributes.endswith("/"):
                 depth += -1 if closes else 1
-            elif not closes and name in ("article", "main") and not _is_boilerplate(name, attributes, True) and skip in ("nav", "header"):
-                depth = 0  # the element was never closed
+            elif not closes and name in ("article", "main") and not _is_boilerplate(name, attributes, True) and (single or skip in ("nav", "header")):
+                depth = 0  # the element holds the article, or was never closed
             if depth > 0:
                 continue
             skip, ended = "", closes and name == skip

@@ -1,5 +1,7 @@
 """Main text of small hand-written pages."""
 
+import time
+
 from pyspark.sql import functions as F
 
 from glint.llm.page_text import extract_texts, main_text
@@ -42,6 +44,25 @@ def test_removed_elements_without_end_tag():
     assert text("<table><tr><td class=ad>Ad<td>One<tr class=ad><td>Ad<td>Ad<tr><td>Two</table>") == ["One", "Two", "After"]
 
 
+def test_names_that_only_mention_boilerplate_keep_the_text():
+    for wrapper in ("has-sidebar", "no-sidebar", "with-comments", "sidebar", "content"):
+        for own in ("comments-open", "post has-ads"):
+            assert main_text(f'<body><div class="{wrapper}"><article class="{own}"><p>{BODY}</p></article></div></body>') == BODY
+    assert main_text(f'<article><p>{BODY}</p><section id="related-work"><p>Work.</p></section><p title="a hidden gem">Gem.</p></article>') == f"{BODY}\n\nWork.\n\nGem."
+    removed = '<p hidden>x</p><p style="display: none">x</p><div class="site-footer">x</div><div id=ad-slot-2>x</div><ul class="share_buttons"><li>x</ul>'
+    assert main_text(f"<article><p>{BODY}</p>{removed}<p>End.</p></article>") == f"{BODY}\n\nEnd."
+
+
+def test_time_grows_with_the_length_of_damaged_pages():
+    for part in ("<a ", "<a '", '<a x="', "<!", "<p class=ad><", "<!--"):
+        seconds = []
+        for n in (20_000, 80_000):
+            start = time.process_time()
+            main_text(part * n + '"')
+            seconds.append(time.process_time() - start)
+        assert seconds[1] < 8 * seconds[0] + 0.5, part
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "plain words"), (4, "<article>" + "<p>x y</p>" * 30_000), (5, "<script>never closed <p>a"), (5, "<p")]
     pages = spark.createDataFrame(rows, "page long, html string").withColumn("text", F.lit(0))
