@@ -3,14 +3,16 @@
 A classifier learned from a labelled table gives each document its domain posteriors, so a document may belong
 to several domains in part. Each document then gets a rate, the expected number of times that it is used, such
 that the expected tokens of every domain match the targets. The rates solve a least-squares problem with a
-lower bound, by projected gradient steps: each step sums the domain totals over all documents in Spark, and
-only those few sums reach the driver.
+lower bound, by projected gradient steps, scaled by curvature: each step sums the domain totals over all documents
+in Spark, and only those few sums reach the driver.
 
 Everything runs as Spark SQL expressions.
 """
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +26,11 @@ MAX_LABELLED = 20_000
 VOCABULARY = 2_000
 # Shares of the languages in the mixed corpus.
 LANGUAGE_TARGETS = {"en": 0.55, "de": 0.17, "fr": 0.17, "es": 0.11}
-MAX_STEPS = 40
 TOLERANCE = 0.002
+# The fit ends when a step brings the targets no nearer even after it was halved so many times.
+STALLED_STEPS = 4
+
+log = logging.getLogger(__name__)
 
 
 def _lower_words(text_col: str) -> Column:
@@ -63,15 +68,10 @@ def domain_posteriors(docs: DataFrame, evidence: DataFrame, n_domains: int, id_c
     return sums.select("id", "n_tokens", F.array(*[x / sum(shares[1:], shares[0]) for x in shares]).alias("posterior"))
 
 
-def _rate(history: list[np.ndarray], least: float) -> Column:
-    """A document's rate after the steps in ``history``: from 1, each moves it along its posteriors and then
-    projects it onto the allowed rates."""
-    rate = F.lit(max(1.0, least))
-    if not history:
-        return rate
-    steps = F.array(*[F.array(*[F.lit(float(v)) for v in step]) for step in history])
-    return F.aggregate(steps, rate, lambda r, step: F.greatest(F.lit(least), r - F.aggregate(
-        F.zip_with("posterior", step, lambda p, v: p * v), F.lit(0.0), lambda a, b: a + b)))
+def _moved(step: np.ndarray, least: float) -> Column:
+    """A document's rate, 1 before all steps, after the sum of steps has moved it along its posteriors."""
+    along = F.zip_with("posterior", F.array(*[F.lit(float(v)) for v in step]), lambda p, v: p * v)
+    return F.lit(max(1.0, least)) - F.aggregate(along, F.lit(0.0), lambda a, b: a + b)
 
 
 def fit_rates(members: DataFrame, targets: list[float], least: float = 0.0) -> DataFrame:
@@ -94,17 +94,34 @@ def fit_rates(members: DataFrame, targets: list[float], least: float = 0.0) -> D
     wanted = have.sum() * share
     if least > 0:
         wanted = wanted * max(1.0, least * float(np.max(np.divide(have, wanted, out=np.zeros(n), where=wanted > 0))))
-    # Residuals are weighted by the domain's own curvature, which makes small domains converge as fast as large ones.
-    weight = 1.0 / np.maximum(np.diag(gram), 1e-9 * np.trace(gram))
-    root = np.sqrt(weight)
-    step = 1.0 / float(np.linalg.eigvalsh(gram * np.outer(root, root)).max())
-    history: list[np.ndarray] = []
-    for _ in range(MAX_STEPS):
-        now = np.array(members.agg(*[F.sum(tokens * p * _rate(history, least)) for p in each]).first())
-        if np.abs(now / now.sum() - wanted / wanted.sum()).max() < TOLERANCE and abs(now.sum() / wanted.sum() - 1) < TOLERANCE:
+    moved, step = np.zeros(n), np.zeros(n)
+    gap, stalled, gap_before = np.inf, 0, np.inf
+    while True:
+        trial = moved + step / 2 ** stalled
+        free_rate = _moved(trial, least)
+        # Documents held at the lowest rate do not answer to small steps, so the others' curvature scales the next.
+        free_tokens = F.when(free_rate >= least, tokens).otherwise(0.0)
+        row = members.agg(*[F.sum(tokens * p * F.greatest(F.lit(least), free_rate)) for p in each],
+                          *[F.sum(free_tokens * p * q) for p in each for q in each]).first()
+        now, free = np.array(row[:n]), np.array(row[n:]).reshape(n, n)
+        new_gap = max(np.abs(now / max(now.sum(), 1e-300) - wanted / wanted.sum()).max(), abs(now.sum() / wanted.sum() - 1))
+        if new_gap < 0.999 * gap:
+            moved, gap, stalled, reached = trial, new_gap, 0, now
+            step = np.linalg.lstsq(free + 1e-4 * gram, now - wanted, rcond=1e-9)[0]
+        else:
+            stalled += 1
+        if gap < TOLERANCE:
             break
-        history.append(step * weight * (now - wanted))
-    return members.withColumn("rate", _rate(history, least))
+        if stalled < STALLED_STEPS:
+            continue
+        if least > 0 and gap < 0.9 * gap_before:
+            # More of the rare domains also brings more of the others: the fullest domain sets a larger total.
+            wanted = wanted * np.max(np.divide(reached, wanted, out=np.ones(n), where=wanted > 0))
+            gap_before, gap, stalled, step = gap, np.inf, 0, np.zeros(n)
+            continue
+        log.warning("rates miss the targets by up to %.4f: shares are %s instead of %s", gap, (reached / reached.sum()).round(4), share.round(4))
+        break
+    return members.withColumn("rate", F.greatest(F.lit(least), _moved(moved, least)))
 
 
 def labelled_languages(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -23,6 +23,19 @@ def test_rates_meet_targets(spark):
     assert np.abs(shares - [0.5, 0.3, 0.2]).max() < 0.02 and min(rates) >= 1
 
 
+def test_targets_are_met_from_a_rare_domain_or_the_gap_is_reported(spark, caplog):
+    rng = np.random.default_rng(3)
+    sharp = [[0.97, 0.02, 0.01], [0.05, 0.9, 0.05], [0.1, 0.1, 0.8]]
+    rows = [(int(i), int(rng.integers(1, 900)), sharp[min(2, int(rng.exponential(0.35)))]) for i in range(3000)]
+    members = spark.createDataFrame(rows, "id long, n_tokens long, posterior array<double>").cache()
+    for least in (0.0, 1.0):
+        shares, rates, _ = _shares(fit_rates(members, [0.4, 0.4, 0.2], least), 3)
+        assert np.abs(shares - [0.4, 0.4, 0.2]).max() < 0.005 and min(rates) >= least
+    assert not caplog.records
+    fit_rates(members, [0.0, 0.0, 1.0])  # every document belongs to the first domain in part
+    assert "miss the targets" in caplog.text
+
+
 def test_languages_of_documents(spark, sf001):
     rates = mixing_rates(spark, sf001).cache()
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
