@@ -1,66 +1,41 @@
-"""Streaming cache replay: per-key stored entry kept in group state across micro-batches.
+"""Streaming cache replay: labels that agree with the batch form however late requests arrive.
 
-Requests are buffered in the key's state until the event-time watermark
-passes them, then replayed in (ts, request_id) order, so late rows inside the
-watermark delay are still ordered correctly.  The batch form in
-:mod:`glint.operators.cache` gives the same labels.
+A late request can change the labels of later requests of its key. So each micro-batch replays the whole known log
+of the keys it touches, with the distributed batch form of :mod:`glint.operators.cache`, and the newest label of a
+request counts. The log lies in key buckets, of which a batch reads only those with keys of its own.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from glint.operators.cache import LAYER_TTL, ttl_seconds
+from glint.operators.cache import LAYER_TTL, replay
+from glint.operators.joins import broadcast_if_small
 from glint.streaming.sources import run_to_completion
 
-OUTPUT = "request_id long, key string, result string, served_value string"
-STATE = "stored_us long, stored_value string, pending string"
-
+KEY_BUCKETS = 64
 
-def _replay_step(key, batches, state):
-    if state.exists:
-        stored_us, stored_value, pending_json = state.get
-        pending = json.loads(pending_json)
-    else:
-        stored_us, stored_value, pending = None, None, []
-    for pdf in batches:
-        pending += [[int(r.ts_us), int(r.request_id), bool(r.ok), None if pd.isna(r.value) else str(r.value),
-                     None if pd.isna(r.ttl_us) else int(r.ttl_us)] for r in pdf.itertuples()]
-    watermark_ms = max(state.getCurrentWatermarkMs(), 0)
-    pending.sort(key=lambda r: (r[0], r[1]))
-    ready = [r for r in pending if r[0] // 1000 <= watermark_ms]
-    pending = [r for r in pending if r[0] // 1000 > watermark_ms]
-    rows = []
-    for ts_us, request_id, ok, value, ttl_us in ready:
-        live = stored_us is not None and (ttl_us is None or ts_us < stored_us + ttl_us)
-        if live:
-            rows.append((request_id, key[0], "hit", stored_value))
-        else:
-            rows.append((request_id, key[0], "miss", None))
-            if ok:
-                stored_us, stored_value = ts_us, value
-    state.update((stored_us, stored_value, json.dumps(pending)))
-    state.setTimeoutTimestamp(watermark_ms + 1)
-    if rows:
-        yield pd.DataFrame(rows, columns=["request_id", "key", "result", "served_value"])
 
+def run_ttl_replay(spark: SparkSession, requests: DataFrame, out: str, checkpoint: str, ttl: dict = LAYER_TTL) -> DataFrame:
+    """Label the stream's requests and return the newest label of each: request_id, key, result, served_value.
 
-def replay_stream(requests: DataFrame, delay: str = "0 seconds", ttl: dict = LAYER_TTL) -> DataFrame:
-    ttl_us = (ttl_seconds(F.col("layer"), ttl) * 1_000_000).cast("long")
-    rows = requests.withWatermark("ts", delay).select(
-        "key", "request_id", "ok", "value", F.unix_micros("ts").alias("ts_us"), ttl_us.alias("ttl_us"), "ts")
-    return rows.groupBy("key").applyInPandasWithState(_replay_step, OUTPUT, STATE, "append",
-                                                      GroupStateTimeout.EventTimeTimeout)
+    A repeated ``request_id`` counts once. A restarted run goes on where the last one ended; a batch that is run
+    again overwrites its own files.
+    """
+    log, labels = f"{out}/requests", f"{out}/labels"
 
-
-def run_ttl_replay(spark: SparkSession, requests: DataFrame, out: str, checkpoint: str) -> DataFrame:
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-
-    run_to_completion(replay_stream(requests).writeStream.outputMode("append").foreachBatch(sink), checkpoint)
-    return spark.read.parquet(out).drop("batch_id")
+        bucket = F.pmod(F.xxhash64("key"), F.lit(KEY_BUCKETS)).cast("int")
+        batch.withColumn("bucket", bucket).write.mode("overwrite").partitionBy("bucket").parquet(f"{log}/batch_id={batch_id}")
+        own = batch.sparkSession.read.parquet(f"{log}/batch_id={batch_id}").select("bucket", "key").distinct()
+        if own.isEmpty():
+            return
+        buckets = [r[0] for r in own.select("bucket").distinct().collect()]
+        known = batch.sparkSession.read.parquet(log).filter(F.col("bucket").isin(buckets) & (F.col("batch_id") <= batch_id))
+        touched = known.join(broadcast_if_small(own.select("key")), "key", "left_semi").drop("bucket", "batch_id").dropDuplicates(["request_id"])
+        replay(touched, ttl).write.mode("overwrite").parquet(f"{labels}/batch_id={batch_id}")
+
+    run_to_completion(requests.writeStream.outputMode("append").foreachBatch(sink), checkpoint)
+    newest = F.max_by(F.struct("key", "result", "served_value"), "batch_id").alias("label")
+    return spark.read.parquet(labels).groupBy("request_id").agg(newest).select("request_id", "label.*")

@@ -108,8 +108,8 @@ def test_ttl_replay_stream_equals_batch(spark, sf001):
     folder = tempfile.mkdtemp(prefix="glint-requests-")
     from pyspark.sql import Window
     parts = requests.withColumn("part", F.ntile(4).over(Window.orderBy("ts", "request_id")))
-    for i in range(1, 5):
-        parts.filter(F.col("part") == i).drop("part").coalesce(1).write.parquet(f"{folder}/in/{i}")
+    for i, part in enumerate((3, 1, 4, 2)):  # older requests arrive after newer ones
+        parts.filter(F.col("part") == part).drop("part").coalesce(1).write.parquet(f"{folder}/in/{i}")
     out, ck = tempfile.mkdtemp(), tempfile.mkdtemp()
     stream = stream_folder(spark, f"{folder}/in/*", requests.schema, max_files_per_trigger=1)
     got = SC.run_ttl_replay(spark, stream, out + "/o", ck).toPandas()
