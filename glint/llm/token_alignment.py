@@ -199,10 +199,12 @@ def rate_links(aligned: DataFrame, counts: DataFrame, id_col: str = "doc_id", se
     def run(batches):
         links, n, best = sent.value
         for batch in batches:
-            own = batch.column("links")
-            at, sizes = np.searchsorted(links, own.flatten().to_numpy()), np.diff(own.offsets.to_numpy())
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), sizes.astype(np.int64), _sums(best[at], sizes),
-                                              _sums(n[at], sizes)], names=[*others, "n_links", "n_best", "count_sum"])
+            for first in range(0, batch.num_rows, _ROWS):
+                some = batch.slice(first, _ROWS)
+                own = some.column("links")
+                at, sizes = np.searchsorted(links, own.flatten().to_numpy()), np.diff(own.offsets.to_numpy())
+                yield pa.RecordBatch.from_arrays([*(some.column(c) for c in others), sizes.astype(np.int64), _sums(best[at], sizes),
+                                                  _sums(n[at], sizes)], names=[*others, "n_links", "n_best", "count_sum"])
 
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in aligned.schema if f.name != "links")
     return aligned.mapInArrow(run, f"{kept}, n_links long, n_best long, count_sum long")
