@@ -10,7 +10,7 @@ from glint.functions.html import extract_main_text as main_text
 from glint.functions.keys import content_key
 from glint.operators import web as W
 from glint.plans.history import NO_SOURCES, context_block, records
-from glint.session import job_dir, shared_base_dir
+from glint.session import job_dir, materialize, shared_base_dir
 from glint.sources.history import history_entries
 from glint.sources.tables import read_table
 
@@ -124,17 +124,14 @@ def append_to_history(spark: SparkSession, summaries: DataFrame, path: str | Non
             raise
         start = 0
     entry_id = F.lit(start) + F.col("search_id")
-    entries = history_entries(summaries, entry_id, F.col("searched_at"))
+    entries = materialize(history_entries(summaries, entry_id, F.col("searched_at")), spark, "history-entries")
     entries.write.mode("append").parquet(path)
     return entries
 
 
 def append_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append one summary record per completed search to the history log, as JSON; returns the new entries."""
-    summaries = summarize(spark, data_dir)
-    path = job_dir(spark, "history-append")
-    append_to_history(spark, summaries, path)
-    return spark.read.parquet(path)
+    """Append one summary record per completed search to the shared history log, as JSON; returns the new entries."""
+    return append_to_history(spark, summarize(spark, data_dir))
 
 
 def chat_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,3 +62,10 @@ def test_model_round_trip_scores_identically(spark, sf0001):
     assert before.keys() == after.keys()
     for k in before:
         assert before[k][0] == after[k][0] and before[k][1] == pytest.approx(after[k][1], abs=1e-9)
+
+
+def test_each_call_adds_to_the_same_history_log(spark, sf0001):
+    first, second = (web.append_history(spark, sf0001).select("entry_id").collect() for _ in range(2))
+    logged = [r[0] for r in spark.read.parquet(web.history_log_path(spark)).select("entry_id").collect()]
+    assert len(first) == len(second) > 0 and len(set(logged)) == len(logged)
+    assert {r[0] for r in first + second} <= set(logged)
