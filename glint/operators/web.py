@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from glint.functions.html import extract_main_text
+from glint.operators.joins import broadcast_if_small
 
 Generate = Callable  # pandas.Series of prompts -> pandas.Series of outputs
 
@@ -56,17 +57,26 @@ def top_unique_hits(hits: DataFrame, n: int = 3) -> DataFrame:
     return kept.unionByName(failed)
 
 
-def latest_pages(pages: DataFrame) -> DataFrame:
-    """(url, html): per address its latest successful fetch (status 200, html present; ties to longer html)."""
+def latest_pages(pages: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(url, html) of each address in ``wanted``: its latest successful fetch (status 200, html present).
+
+    Ties go to the longer html, then to the greater text. The fetch is chosen by time and length alone, and only
+    then is its html read, so other pages are not shuffled while the choices fit a broadcast.
+    """
     good = pages.filter((F.col("status") == 200) & F.col("html").isNotNull())
-    pick = F.max_by(F.col("html"), F.struct(F.col("fetched_at"), F.length("html")))
-    return good.groupBy("url").agg(pick.alias("html"))
+    fetch = F.struct(F.coalesce(F.unix_micros("fetched_at"), F.lit(-2**63)).alias("at"), F.length("html").alias("size"))
+    addresses = wanted.select(F.col("address").alias("url")).distinct()
+    chosen = (good.select("url", fetch.alias("fetch")).join(broadcast_if_small(addresses), "url", "left_semi")
+              .groupBy("url").agg(F.max("fetch").alias("fetch")))
+    return (good.select("url", "html", fetch.alias("fetch")).join(broadcast_if_small(chosen), ["url", "fetch"])
+            .groupBy("url").agg(F.max("html").alias("html")))
 
 
 def attach_pages(kept_hits: DataFrame, pages: DataFrame) -> DataFrame:
     """Each kept hit with its latest successful page, or the error 'fetch failed'."""
-    latest = latest_pages(pages)
-    joined = kept_hits.filter(F.col("position") >= 1).join(latest, kept_hits["address"] == latest["url"], "left")
+    hits = kept_hits.filter(F.col("position") >= 1)
+    latest = latest_pages(pages, hits)
+    joined = hits.join(latest, hits["address"] == latest["url"], "left")
     fetched = F.col("html").isNotNull()
     return joined.select("search_id", "position", "address", fetched.alias("fetched"),
                          F.when(fetched, F.lit(None).cast("string")).otherwise(F.lit("fetch failed")).alias("error"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from glint.functions.html import extract_main_text as main_text
 from glint.functions.keys import content_key
 from glint.operators import web as W
 from glint.plans.history import NO_SOURCES, context_block, records
-from glint.session import job_dir, materialize, shared_base_dir
+from glint.session import materialize, shared_base_dir
 from glint.sources.history import history_entries
 from glint.sources.tables import read_table
 
@@ -98,12 +100,20 @@ def summarize(spark: SparkSession, data_dir: str, generate=None, max_chars: int
                       .alias("context_docs"))
 
 
+def timed_summaries(spark: SparkSession, data_dir: str, generate=None) -> DataFrame:
+    """The written records of ``summarize`` with their times.
+
+    All summaries of a run are ready together, so each search waited for the whole run: both times are its length.
+    """
+    started = time.monotonic()
+    written = materialize(summarize(spark, data_dir, generate), spark, "summaries")
+    seconds = F.lit(time.monotonic() - started)
+    return written.withColumns({"llm_seconds": seconds, "total_seconds": seconds})
+
+
 def summarize_topics(spark: SparkSession, data_dir: str, generate=None) -> DataFrame:
     """Whole summary job: hits, pages, sources, per-document notes, combined summary, appended history."""
-    summaries = summarize(spark, data_dir, generate)
-    path = job_dir(spark, "summaries")
-    summaries.write.mode("overwrite").parquet(path)
-    written = spark.read.parquet(path)
+    written = timed_summaries(spark, data_dir, generate)
     append_to_history(spark, written)
     return written.select("search_id", "topic", "summary", "sources_count", "errors_count", "original_chars",
                           "summary_chars")
@@ -131,7 +141,7 @@ def append_to_history(spark: SparkSession, summaries: DataFrame, path: str | Non
 
 def append_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append one summary record per completed search to the shared history log, as JSON; returns the new entries."""
-    return append_to_history(spark, summarize(spark, data_dir))
+    return append_to_history(spark, timed_summaries(spark, data_dir))
 
 
 def chat_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Raw file sources and sinks: lenient CSV shards, typed CSV, wrapped text files, CSV output.
 
-CSV is read in ``PERMISSIVE`` mode with one extra overflow column: rows with
-more fields than the header fill it and are dropped, short rows are padded
-with NULLs, quoted fields may span lines, and the usual missing-value tokens
-read as NULL.  Shards with different headers are scanned once per header and
+CSV is read in ``PERMISSIVE`` mode, which keeps the text of each record whose
+number of fields differs from the header's. Longer records are dropped, even if
+the surplus field is empty; short ones are padded with NULLs. Quoted fields may
+span lines, and the usual missing-value tokens read as NULL.  Shards with different headers are scanned once per header and
 aligned by column name.
 """
 
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 # Text that reads as a missing value (the default missing-value tokens of the pandas CSV reader).
 NA_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A",
              "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
-OVERFLOW = "_overflow"
+_RECORD = "_record"
+_END = "\x02"
 
 
 def _hadoop_files(spark: SparkSession, pattern: str) -> list[str]:
@@ -45,15 +46,26 @@ def csv_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path).columns
 
 
+def _too_long(record: Column, n_fields: int) -> Column:
+    """Whether a CSV record has more than ``n_fields`` fields: a mark put after its last field is then not among them."""
+    marked = F.concat(F.regexp_replace(record, r"[\r\n]+$", ""), F.lit("," + _END))
+    names = [f"f{i}" for i in range(n_fields)]
+    parsed = F.from_csv(marked, ", ".join(f"{n} string" for n in names), {"escape": '"', "multiLine": "true"})
+    return ~F.array_contains(F.array(*[F.coalesce(parsed[n], F.lit("")) for n in names]), _END)
+
+
 def read_csv_lenient(spark: SparkSession, path, header: list[str] | None = None,
                      na_tokens=NA_TOKENS) -> DataFrame:
     """All-string table of CSV files sharing one header; long rows dropped, short rows padded."""
     paths = [path] if isinstance(path, str) else list(path)
     header = header or csv_header(spark, paths[0])
-    schema = ", ".join(f"`{c}` string" for c in header) + f", `{OVERFLOW}` string"
+    schema = ", ".join(f"`{c}` string" for c in header) + f", `{_RECORD}` string"
     raw = (spark.read.schema(schema).option("header", True).option("multiLine", True).option("escape", '"')
-           .option("mode", "PERMISSIVE").option("nullValue", None).csv(paths))
-    kept = raw.filter(F.col(OVERFLOW).isNull()).drop(OVERFLOW)
+           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", _RECORD).csv(paths))
+    # The first field is named as well, because Spark refuses to read the record's text alone, as a count would.
+    regular = F.when(F.col(_RECORD).isNull(), True).otherwise(
+        ~_too_long(F.col(_RECORD), len(header)) | (F.col(f"`{header[0]}`") == _END))
+    kept = raw.filter(regular)
     return kept.select(*[_missing(F.col(f"`{c}`"), na_tokens).alias(c) for c in header])
 
 

@@ -29,8 +29,9 @@ def _merge_batch(table: str, quarantine: str):
         try:
             existing = spark.read.parquet(table).filter(F.col("batch_id") != batch_id).select("review_id")
             fresh = fresh.join(existing, "review_id", "left_anti")
-        except AnalysisException:
-            pass
+        except AnalysisException as missing:  # the first batch finds no table
+            if "PATH_NOT_FOUND" not in str(missing):
+                raise
         fresh.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
         bad.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
     return sink

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from glint.operators.tracts import parse_tract_records
 from glint.sources import files
 
-LENIENT = 'a,b,c\n1,x,y\n2,short\n3,l,o,ng\n4,"m\nl ""q""",N/A\n5,"",None\n'
+LENIENT = 'a,b,c\n1,x,y\n2,short\n3,l,o,ng\n4,"m\nl ""q""",N/A\n5,"",None\n6,x,y,\n7,x,y,""\n8,"a,b\nc"\n9,"a,b\nc",2,\n'
 
 
 def _write(folder, name, text):
@@ -20,7 +20,8 @@ def test_lenient_csv_known_rows(spark):
     folder = tempfile.mkdtemp(prefix="glint-csv-")
     _write(folder, "one.csv", LENIENT)
     rows = sorted(tuple(r) for r in files.read_csv_lenient(spark, f"{folder}/one.csv").collect())
-    assert rows == [("1", "x", "y"), ("2", "short", None), ("4", 'm\nl "q"', None), ("5", None, None)]
+    assert rows == [("1", "x", "y"), ("2", "short", None), ("4", 'm\nl "q"', None), ("5", None, None), ("8", "a,b\nc", None)]
+    assert files.read_csv_lenient(spark, f"{folder}/one.csv").count() == len(rows)
     typed = files.read_csv_typed(spark, f"{folder}/one.csv")
     assert dict(typed.dtypes)["a"] == "bigint" and dict(typed.dtypes)["b"] == "string"
 
