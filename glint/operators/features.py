@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from glint.functions import text as T
 from glint.operators.joins import broadcast_if_small
+from glint.operators.ordering import global_row_number
 
 # ---------------------------------------------------------------------------
 # Vocabulary and term counts
@@ -25,11 +26,12 @@ def fit_vocabulary(tokens: DataFrame, max_features: int = 50000, id_col: str = "
     """The ``max_features`` most frequent terms (ties by term), indexed alphabetically.
 
     Returns (term, term_index, total_count, doc_freq).  Counting combines on
-    the map side; only the kept terms (at most ``max_features``) are ranked.
+    the map side, and terms are ranked in range partitions, so that no task
+    sees the whole vocabulary.
     """
     per_doc = tokens.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
     stats = per_doc.groupBy("term").agg(F.sum("tf").alias("total_count"), F.count(F.lit(1)).alias("doc_freq"))
-    kept = stats.orderBy(F.desc("total_count"), F.asc("term")).limit(max_features)
+    kept = global_row_number(stats, [F.desc("total_count"), F.asc("term")], "place").filter(F.col("place") <= max_features)
     # Indexing runs over the kept terms only, at most max_features rows.
     w = Window.orderBy("term")
     return kept.select("term", (F.row_number().over(w) - 1).cast("int").alias("term_index"),
