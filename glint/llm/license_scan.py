@@ -100,7 +100,9 @@ def scan(docs: DataFrame, text_col: str = "text", templates: tuple[Template, ...
             p["template"].alias("template"), (i - p["place"]).alias("start")))))
 
         def agreed(c: Column) -> Column:
-            return F.filter(F.array_distinct(c), lambda x: F.size(F.filter(c, lambda y: y == x)) >= F.get(needed, x["template"]))
+            """The first of each run of equal proposals that is long enough."""
+            return F.filter(c, lambda x, k: F.coalesce(F.get(c, k - 1) != x, F.lit(True)) & F.coalesce(
+                F.get(c, k + F.get(needed, x["template"]) - 1) == x, F.lit(False)))
 
         def verified(c: Column) -> Column:
             def key_stands(x: Column) -> Column:
@@ -116,7 +118,7 @@ def scan(docs: DataFrame, text_col: str = "text", templates: tuple[Template, ...
             return F.transform(F.filter(c, key_stands), lambda x: F.struct(
                 x["template"].alias("template"), (x["start"] + F.get(starts_of_keys, x["template"])).alias("first"), share(x).alias("share")))
 
-        return _let(proposed, lambda c: _let(agreed(c), verified))
+        return _let(F.sort_array(proposed), lambda c: _let(agreed(c), verified))
 
     def result(w: Column) -> Column:
         lead = (F.get(w, F.lit(0)) == "").cast("int")

@@ -1,6 +1,7 @@
 """Licence labels against a plain search for the phrases."""
 
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -29,6 +30,15 @@ def test_base_phrases_equal_a_plain_search(spark, tmp_path):
     assert got[0]["score"] == 0.0 and got[13]["labels"] == "gpl"
 
 
+def test_time_grows_with_the_number_of_licence_words(spark, tmp_path):
+    """Comparing all proposed places of the longer text with each other would take many minutes."""
+    texts = ["mit license " * n for n in (500, 50_000)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    started = time.monotonic()
+    assert {tuple(r)[1:6] for r in license_labels(spark, str(tmp_path)).collect()} == {_plain(t) for t in texts}
+    assert time.monotonic() - started < 60
+
+
 def test_documents_equal_a_plain_search(spark, sf001):
     docs = {r[0]: r[1] for r in spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()}
     assert {r[0]: tuple(r)[1:6] for r in license_labels(spark, sf001).collect()} == {i: _plain(t) for i, t in docs.items()}
