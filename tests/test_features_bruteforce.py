@@ -114,6 +114,18 @@ def test_mean_word_vectors(spark):
     assert got == {1: (3, [2.0, 1.0]), 2: (1, [4.0, 3.0]), 3: (0, [0.0, 0.0]), 4: (0, [0.0, 0.0]), 5: (0, [0.0, 0.0])}
 
 
+def test_word_vectors_are_not_moved_once_per_token(spark):
+    # Made-up texts and vectors; the small limit makes each pass add a part of the vectors.
+    from glint.operators.features import mean_word_vectors
+    words = [f"w{i}" for i in range(50)]
+    vectors = spark.createDataFrame([(w, [float(i), 1.0]) for i, w in enumerate(words)], "token string, vector array<float>")
+    docs = spark.createDataFrame([(i % 30, " ".join(words[i:i + 9])) for i in range(40)], "id long, text string")
+    means = mean_word_vectors(docs, vectors, "text", "id", 2, max_table_bytes=200)
+    assert "Exchange" not in means._jdf.queryExecution().executedPlan().toString()
+    got = sorted((r.id, r.n_found, *r.embedding) for r in means.collect())
+    assert got == sorted((i % 30, 9, i + 4.0, 1.0) for i in range(40))
+
+
 def test_tfidf_rows_have_unit_norm(spark, data):
     from pyspark.sql import functions as F
     d, _ = data
