@@ -114,6 +114,20 @@ def test_mean_word_vectors(spark):
     assert got == {1: (3, [2.0, 1.0]), 2: (1, [4.0, 3.0]), 3: (0, [0.0, 0.0]), 4: (0, [0.0, 0.0]), 5: (0, [0.0, 0.0])}
 
 
+def test_terms_are_counted_without_grouping_rows(spark):
+    # Made-up tokens. Two rows share an id, and each still counts for itself.
+    from glint.operators import features as FE
+    rows = [(1, ["b", "a", "b"]), (1, ["a", "c"]), (2, []), (3, None), (4, ["c", "c", "z"])]
+    docs = spark.createDataFrame(rows, "row_id long, tokens array<string>")
+    stats = FE.term_statistics(docs)
+    assert stats._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {tuple(r) for r in stats.collect()} == {("a", 2, 2), ("b", 2, 1), ("c", 3, 2), ("z", 1, 1)}
+    encoded = FE.encode_terms(docs, FE.most_frequent(stats, 3), 5)
+    assert "Exchange" not in encoded._jdf.queryExecution().executedPlan().toString()
+    got = sorted((r.row_id, [(t.term_index, t.tf) for t in r.terms]) for r in encoded.collect())
+    assert got == [(1, [(0, 1.0), (1, 2.0)]), (1, [(0, 1.0), (2, 1.0)]), (2, []), (3, []), (4, [(2, 2.0)])]
+
+
 def test_word_vectors_are_not_moved_once_per_token(spark):
     # Made-up texts and vectors; the small limit makes each pass add a part of the vectors.
     from glint.operators.features import mean_word_vectors
