@@ -18,7 +18,7 @@ from glint.session import materialize
 _DIRECT_PARTS = 64
 
 
-def _add_up(parts: DataFrame, n_tasks: int) -> np.ndarray:
+def add_up(parts: DataFrame, n_tasks: int) -> np.ndarray:
     """The sum of all rows of an array column ``sums``, of one row per task."""
     if n_tasks > _DIRECT_PARTS:
         def add(rows):
@@ -65,7 +65,7 @@ def fit_on_table(rows: DataFrame, features: ReviewFeatures, loss: str = "squared
             if total is not None:
                 yield pa.RecordBatch.from_arrays([pa.array([total], pa.list_(pa.float64()))], names=["sums"])
 
-        return _add_up(encoded.mapInArrow(run, "sums array<double>"), n_tasks)
+        return add_up(encoded.mapInArrow(run, "sums array<double>"), n_tasks)
 
     def evaluate(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         total = sums(lambda block, labels: np.concatenate([np.ravel(p) for p in linear.loss_sums(block, 2.0 * labels - 1, class_weights[labels], loss, weights)]))

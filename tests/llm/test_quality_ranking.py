@@ -35,3 +35,13 @@ def test_preferences_order_scores():
     good = x[:, 1] > 0.5
     ranking = fit_ranking(x, good)
     assert np.mean((ranking.score(x) >= 0.5) == good) > 0.97
+
+
+def test_every_labelled_document_counts(spark):
+    # Made-up texts: one kind of bad document is so rare that a sample would miss it.
+    rows = [(i, "plain words in a row " * 3, 1) if i % 2 else (i, "## !! ## !!" * 3, 0) for i in range(7_000)] + [(7_000, "\u0436" * 40, 0)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    ranking = learn_ranking(table.select("doc_id", "text"), table.select("doc_id", "quality"))
+    assert ranking.mean[0xD0] > 0
+    predicted = score_documents(table, ranking).selectExpr("doc.quality", "score >= 0.5 AS good").groupBy("quality", "good").count().collect()
+    assert {tuple(r) for r in predicted} == {(0, False, 3_501), (1, True, 3_500)}
