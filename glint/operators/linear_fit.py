@@ -29,8 +29,9 @@ def add_up(parts: DataFrame, n_tasks: int) -> np.ndarray:
     return np.sum([r["sums"] for r in parts.collect()], axis=0)
 
 
-def fit_on_table(rows: DataFrame, features: ReviewFeatures, loss: str = "squared_hinge", C: float = 1.0, tolerance: float = 1e-5) -> tuple[np.ndarray, np.ndarray]:
-    """(weights, feature means) of one class-balanced model with an L2 penalty, to the tolerance of the solver.
+def fit_on_table(rows: DataFrame, features: ReviewFeatures, loss: str = "squared_hinge", C: float = 1.0, tolerance: float = 1e-5,
+                 l1_ratio: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+    """(weights, feature means) of one class-balanced model with an elastic-net penalty, to the tolerance of the solver.
 
     ``rows`` is encoder input with a 0/1 ``label``. Every step of the solver is a pass over the encoded rows.
     """
@@ -74,7 +75,7 @@ def fit_on_table(rows: DataFrame, features: ReviewFeatures, loss: str = "squared
     try:
         first = sums(lambda block, labels: np.concatenate([block.square_sums(class_weights[labels]), block.sums(np.ones((len(labels), 1)))[:, 0]]))
         curvature = linear.LOSS_CURVATURE[loss] * first[:width] / n
-        weights = linear.minimise(evaluate, width, np.array([1 / (C * n)]), np.zeros(1), curvature, tolerance)[:, 0]
+        weights = linear.minimise(evaluate, width, np.array([1 / (C * n)]), np.array([l1_ratio]), curvature, tolerance)[:, 0]
     finally:
         encoded.unpersist()
     return weights, first[width:-1] / n
@@ -82,12 +83,17 @@ def fit_on_table(rows: DataFrame, features: ReviewFeatures, loss: str = "squared
 
 def predict(rows: DataFrame, features: ReviewFeatures, weights: np.ndarray, key: str = "row_id") -> DataFrame:
     """(key, prediction): 1 where the model's margin is positive, for encoder input of any size."""
+    return margins(rows, features, weights, [key]).select(key, (F.col("margin") > 0).cast("int").alias("prediction"))
+
+
+def margins(rows: DataFrame, features: ReviewFeatures, weights: np.ndarray, keep: list[str]) -> DataFrame:
+    """The columns ``keep`` and the model's ``margin`` of each row, for encoder input of any size."""
     shared = rows.sparkSession.sparkContext.broadcast((features, weights[:, None]))
 
     def run(batches):
         own_features, own_weights = shared.value
         for batch in batches:
-            margins = own_features.encode(batch).times(own_weights)[:, 0]
-            yield pa.RecordBatch.from_arrays([batch.column(key), (margins > 0).astype(np.int32)], names=[key, "prediction"])
+            found = pa.array(own_features.encode(batch).times(own_weights)[:, 0])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), found], names=[*keep, "margin"])
 
-    return rows.mapInArrow(run, f"{key} {rows.schema[key].dataType.simpleString()}, prediction int")
+    return rows.mapInArrow(run, rows.select(*keep).schema.add("margin", "double"))

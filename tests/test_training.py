@@ -43,6 +43,18 @@ def test_fit_on_a_table_equals_the_fit_in_memory(spark, monkeypatch, direct_part
     assert predicted == dict(enumerate((encoded.times(weights[:, None])[:, 0] > 0).astype(int).tolist()))
 
 
+def test_elastic_net_fit_on_a_table_equals_the_fit_in_memory(spark):
+    table = _table()
+    labels = table["label"].to_numpy()
+    features = ReviewFeatures.fit(table, labels, ["a", "b"], ["kind"], 100, 100)
+    rows = spark.createDataFrame(table)
+    weights, _ = linear_fit.fit_on_table(rows.repartition(3), features, "logistic", tolerance=1e-9, l1_ratio=0.5)
+    exact = linear.fit_penalised(features.encode(table), labels, "logistic", np.array([1.0]), np.array([0.5]), tolerance=1e-9)
+    assert np.allclose(weights, exact[:, 0], atol=1e-3)
+    found = linear_fit.margins(rows, features, weights, ["row_id", "label"]).orderBy("row_id").toPandas()
+    assert np.allclose(found["margin"], features.encode(table).times(weights[:, None])[:, 0]) and found["label"].tolist() == labels.tolist()
+
+
 def test_folds_are_scored_as_one_by_one(spark):
     table = _table()
     tuner = Tuner(spark.createDataFrame(table), ["a", "b"], ["kind"], 100, 5)
