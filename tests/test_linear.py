@@ -40,6 +40,23 @@ def test_models_reach_their_minimum(loss):
                 assert objective(other, k) >= best - 1e-7
 
 
+@pytest.mark.parametrize("loss", sorted(linear.LOSSES))
+def test_fits_end_when_all_rows_are_of_one_class(loss, monkeypatch):
+    _, labels, rows = _rows(n=16, d=300)
+    passes, loss_sums = [], linear.loss_sums
+
+    def counted(*args):
+        passes.append(1)
+        assert len(passes) < 1000
+        return loss_sums(*args)
+
+    monkeypatch.setattr(linear, "loss_sums", counted)
+    for label in (0, 1):
+        passes.clear()
+        weights = linear.fit_penalised(rows, np.full(len(labels), label), loss, np.array([1e-3, 1.0, 100.0]), np.zeros(3), tolerance=1e-3)
+        assert ((rows.times(weights) > 0) == label).all()
+
+
 def test_naive_bayes_as_a_linear_model():
     dense, labels, rows = _rows()
     weights = linear.fit_naive_bayes(rows, labels, np.array([0.5]), np.array([True]))[:, 0]
